@@ -10,8 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.plans import equations as equation_plans
+from ledgerlake.plans import grid as grid_plans
 from ledgerlake.plans import orders as order_plans
+from ledgerlake.plans import products as product_plans
+from ledgerlake.plans import store as store_plans
+from ledgerlake.plans import translation as translation_plans
 from ledgerlake.session import work_folder
+from ledgerlake.sinks import VersionedTable
 from ledgerlake.tables import read_table
 
 
@@ -68,3 +74,139 @@ def order_lines_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_group_apply(spark: SparkSession, folder: str) -> DataFrame:
     return order_plans.order_group_apply(_lines(spark, folder))
+
+
+# --- product records ------------------------------------------------------------
+
+def _products(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "product_records")
+
+
+def product_sort_by_price(spark: SparkSession, folder: str) -> DataFrame:
+    return product_plans.sort_by_price(_products(spark, folder))
+
+
+def product_listing_text(spark: SparkSession, folder: str) -> DataFrame:
+    return product_plans.write_listing(_products(spark, folder),
+                                       work_folder(spark, "product_listing_text"))
+
+
+def append_product_records(spark: SparkSession, folder: str) -> DataFrame:
+    return product_plans.write_appended(_products(spark, folder), _lines(spark, folder),
+                                        work_folder(spark, "append_product_records"))
+
+
+def update_product_field(spark: SparkSession, folder: str, target: int = 777,
+                         new_name: str | None = "Renamed product") -> DataFrame:
+    return product_plans.update_name(_products(spark, folder), target, new_name)
+
+
+# --- numeric grid and equations ---------------------------------------------------
+
+def fill_mean_grid(spark: SparkSession, folder: str) -> DataFrame:
+    return grid_plans.fill_mean(read_table(spark, folder, "number_grid"))
+
+
+def column_means_grid(spark: SparkSession, folder: str) -> DataFrame:
+    return grid_plans.column_means(read_table(spark, folder, "number_grid"))
+
+
+def drop_empty_grid_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return grid_plans.drop_all_missing(read_table(spark, folder, "number_grid"))
+
+
+def solve_linear_equations(spark: SparkSession, folder: str) -> DataFrame:
+    return equation_plans.solve_linear(read_table(spark, folder, "linear_equations"))
+
+
+# --- store database -------------------------------------------------------------------
+
+def _customers(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "store_customers")
+
+
+def _invoices(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "store_invoices")
+
+
+def _invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "invoice_lines")
+
+
+def top_customers(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    return store_plans.top_customers(_customers(spark, folder), _invoices(spark, folder), n)
+
+
+def customer_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return store_plans.write_customer_totals(_customers(spark, folder), _invoices(spark, folder),
+                                             work_folder(spark, "customer_totals"))
+
+
+def invoice_line_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    return store_plans.preview(_invoice_lines(spark, folder), n)
+
+
+def invoice_total_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return store_plans.reconcile_invoice_totals(_invoices(spark, folder),
+                                                _invoice_lines(spark, folder))
+
+
+def customer_spend_from_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return store_plans.customer_spend_from_lines(_customers(spark, folder),
+                                                 _invoices(spark, folder),
+                                                 _invoice_lines(spark, folder))
+
+
+def store_sql_query(spark: SparkSession, folder: str, since: str = "2021-01-01",
+                    min_invoices: int = 10) -> DataFrame:
+    import datetime
+    return store_plans.run_store_sql(
+        spark, store_plans.COUNTRY_SPEND_SQL,
+        {"invoices": _invoices(spark, folder), "customers": _customers(spark, folder)},
+        {"since": datetime.datetime.fromisoformat(since), "min_invoices": min_invoices})
+
+
+# --- translation ------------------------------------------------------------------------
+
+def _requests(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "translation_requests")
+
+
+def _replies(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "translation_replies")
+
+
+def _languages(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "languages")
+
+
+def translation_request_bodies(spark: SparkSession, folder: str) -> DataFrame:
+    return translation_plans.request_bodies(_requests(spark, folder))
+
+
+def translation_reply_content(spark: SparkSession, folder: str) -> DataFrame:
+    return translation_plans.reply_contents(_replies(spark, folder))
+
+
+def translation_request_check(spark: SparkSession, folder: str) -> DataFrame:
+    return translation_plans.split_checked_requests(
+        _requests(spark, folder), _languages(spark, folder),
+        work_folder(spark, "translation_request_check"))
+
+
+def distinct_translation_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return translation_plans.distinct_requests(_requests(spark, folder),
+                                               _languages(spark, folder))
+
+
+def translation_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    store = VersionedTable(spark, work_folder(spark, "translation_outcomes"))
+    translation_plans.merge_replies(store, _requests(spark, folder), _replies(spark, folder),
+                                    "all-replies")
+    return translation_plans.stored_outcomes(store)
+
+
+def translation_retry_queue(spark: SparkSession, folder: str) -> DataFrame:
+    return translation_plans.write_retry_queue(
+        _requests(spark, folder), _languages(spark, folder), _replies(spark, folder),
+        work_folder(spark, "translation_retry_queue"))
