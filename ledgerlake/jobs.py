@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.plans import equations as equation_plans
+from ledgerlake.plans import files as file_plans
 from ledgerlake.plans import grid as grid_plans
 from ledgerlake.plans import orders as order_plans
 from ledgerlake.plans import products as product_plans
@@ -18,6 +19,7 @@ from ledgerlake.plans import store as store_plans
 from ledgerlake.plans import translation as translation_plans
 from ledgerlake.session import work_folder
 from ledgerlake.sinks import VersionedTable
+from ledgerlake.sources.sales_files import file_summary
 from ledgerlake.tables import read_table
 
 
@@ -210,3 +212,69 @@ def translation_retry_queue(spark: SparkSession, folder: str) -> DataFrame:
     return translation_plans.write_retry_queue(
         _requests(spark, folder), _languages(spark, folder), _replies(spark, folder),
         work_folder(spark, "translation_retry_queue"))
+
+
+# --- received sales files -----------------------------------------------------------------
+
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "sales_files")
+
+
+def csv_sales_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return file_plans.csv_scan(_files(spark, folder))
+
+
+def csv_sales_scan_text(spark: SparkSession, folder: str) -> DataFrame:
+    return file_plans.csv_scan_text(_files(spark, folder))
+
+
+def tsv_sales_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return file_plans.tsv_scan(_files(spark, folder))
+
+
+def json_sales_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return file_plans.json_scan(_files(spark, folder))
+
+
+def xml_sales_records(spark: SparkSession, folder: str) -> DataFrame:
+    return file_plans.xml_scan(_files(spark, folder))
+
+
+def xlsx_sales_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return file_plans.xlsx_scan(_files(spark, folder))
+
+
+def whole_file_text(spark: SparkSession, folder: str) -> DataFrame:
+    return file_plans.whole_file_text(_files(spark, folder))
+
+
+def xml_tag_search(spark: SparkSession, folder: str, tag: str = "UelSample") -> DataFrame:
+    return file_plans.xml_tag_search(_files(spark, folder), tag)
+
+
+def xml_record_field(spark: SparkSession, folder: str, index: int = 1,
+                     field: str = "OrderID") -> DataFrame:
+    return file_plans.xml_record_field(_files(spark, folder), index, field)
+
+
+def sales_files_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    store = file_plans.SalesLineStore(spark, work_folder(spark, "sales_files_ingest"))
+    store.ingest(_files(spark, folder), "all-files")
+    return store.accepted()
+
+
+def sales_file_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return file_summary(_files(spark, folder))
+
+
+def file_orders_in_range(spark: SparkSession, folder: str, lo: float = 5000.0,
+                         hi: float = 10000.0, ascending: bool = True) -> DataFrame:
+    return file_plans.file_orders_in_range(_files(spark, folder), lo, hi, ascending)
+
+
+def file_top_products(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    return file_plans.file_top_products(_files(spark, folder), k)
+
+
+def product_name_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return file_plans.product_name_totals(_files(spark, folder))

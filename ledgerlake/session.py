@@ -23,6 +23,9 @@ RECOMMENDED_CONF = {
     # Streaming aggregations keep per-key state on local disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Python stages get Arrow batches of at most this many bytes: a batch of
+    # raw sales files holds whole file contents, so bound bytes, not rows.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     "spark.ui.enabled": "false",
 }
 
