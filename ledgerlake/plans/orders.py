@@ -232,3 +232,24 @@ def order_group_apply(lines: DataFrame,
     """
     from ledgerlake.operators.grouped import reduce_groups
     return reduce_groups(lines, "OrderID", partial, combine, value_type, value_name="value")
+
+
+def merge_order_totals(store, lines_batch: DataFrame, batch_id) -> bool:
+    """Add one batch of sales lines into the stored (OrderID, Total) table.
+
+    New orders are inserted and existing ones get their total increased. The
+    batch is reduced to one row per order before it meets the stored table,
+    and ``store`` (a VersionedTable) applies each batch id at most once, so a
+    batch re-run after a stop is not counted twice.
+    """
+    if store.has_batch(batch_id):
+        return False
+    batch = order_totals(lines_batch)
+
+    def build(current: DataFrame | None) -> DataFrame:
+        if current is None:
+            return batch
+        return (current.unionByName(batch).groupBy("OrderID")
+                .agg(F.sum("Total").alias("Total")))
+
+    return store.commit(batch_id, build, sort_key="OrderID")

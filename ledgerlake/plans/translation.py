@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.translation import (DEFAULT_DEST, DEFAULT_MODEL, DEFAULT_SRC,
                                               blank_text, normalise_code, reply_content,
                                               reply_problem, request_body)
+from ledgerlake.operators.remote import call_per_row
 from ledgerlake.sinks import VersionedTable, write_table
 from ledgerlake.tables import bounded_broadcast
 
@@ -200,3 +201,52 @@ def write_retry_queue(requests: DataFrame, languages: DataFrame, replies: DataFr
                       path: str) -> DataFrame:
     return write_table(retry_queue(requests, languages, replies), path, sort_key="request_id")
 
+
+
+TRANSLATED_DDL = ("request_id bigint, src string, dest string, status string, "
+                  "translation string, error string")
+
+
+def translate(requests: DataFrame, languages: DataFrame, make_send, model: str = DEFAULT_MODEL,
+              max_in_flight: int = 4) -> DataFrame:
+    """Translate every request through a caller-supplied service, capturing failures per row.
+
+    Requests are checked first; only distinct sendable (text, src, dest)
+    groups are sent, so a repeated request costs one call, and each outcome
+    is joined back to all of its requests. Unsendable requests get their
+    status as the error and no call. Output: request_id, src, dest, status,
+    translation, error.
+    """
+    checked = check_requests(requests, languages)
+    groups = (checked.where(F.col("status") == "ok").select("text", "src", "dest").distinct()
+              .withColumn("body", request_body(model=model)))
+    replies = call_per_row(groups, "body", make_send, max_in_flight)
+    results = replies.select("text", "src", "dest",
+                             reply_content("response").alias("translation"),
+                             reply_problem("response", "call_error").alias("error"))
+    joined = checked.join(results, ["text", "src", "dest"], "left")
+    error = F.when(F.col("status") != "ok", F.concat(F.lit("not sent: "), F.col("status"))) \
+        .otherwise(F.col("error"))
+    return joined.select("request_id", "src", "dest", "status", "translation",
+                         error.alias("error"))
+
+
+def translate_into(store: VersionedTable, requests: DataFrame, languages: DataFrame, make_send,
+                   batch_id, model: str = DEFAULT_MODEL, max_in_flight: int = 4) -> bool:
+    """Translate a batch of requests and upsert the outcomes by request_id, once per batch.
+
+    The outcomes are written in the same job that makes the calls, so the
+    service sees each request of a committed batch once; a batch id already
+    committed is skipped without calling anything.
+    """
+    if store.has_batch(batch_id):
+        return False
+    fresh = translate(requests, languages, make_send, model, max_in_flight)
+
+    def build(current: DataFrame | None) -> DataFrame:
+        if current is None:
+            return fresh
+        return current.join(fresh.select("request_id"), "request_id", "left_anti") \
+            .unionByName(fresh)
+
+    return store.commit(batch_id, build, sort_key="request_id")
