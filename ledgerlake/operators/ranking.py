@@ -69,3 +69,25 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
             .withColumn(name, F.coalesce(F.col("__offset"), F.lit(0)) + local + 1)
             .drop(mono, "__part", "__offset")
             .orderBy(name))
+
+
+def range_filter(df: DataFrame, column: str, lo, hi) -> DataFrame:
+    """Rows whose ``column`` lies in the closed range [lo, hi]; lo > hi gives no rows.
+
+    Applied after an aggregation it acts as HAVING; on a stored column Spark
+    pushes it into the Parquet scan.
+    """
+    lo, hi = check_number(lo, "lo"), check_number(hi, "hi")
+    return df.where(F.col(column).between(lo, hi))
+
+
+def row_at(df: DataFrame, order: list[Column], index: int) -> DataFrame:
+    """The row at 0-based ``index`` in ``order`` (which must be total); empty when out of range.
+
+    ``offset`` + ``limit`` keeps the sort bounded: each task keeps only its
+    first index + 1 rows before the final merge.
+    """
+    index = check_count(index, "index")
+    if index < 0:
+        raise ValueError("index must not be negative")
+    return df.orderBy(*order).offset(index).limit(1)

@@ -70,6 +70,23 @@ def write_listing(products: DataFrame, path: str) -> DataFrame:
     return lines
 
 
+def append_records(products: DataFrame, new: DataFrame, order: list) -> DataFrame:
+    """Existing records unchanged, then ``new`` records numbered after the largest seq.
+
+    New rows get seq = max(seq) + 1, + 2, ... in ``order``; fields ``new``
+    lacks are null. Numbering uses a range-partitioned sort, not a
+    single-task window, and the base seq is a one-row aggregate.
+    """
+    numbered = with_position(new, order, "__rank")
+    base = products.agg(F.coalesce(F.max("seq"), F.lit(0)).alias("__base"))
+    with_seq = numbered.crossJoin(F.broadcast(base)).withColumn(
+        "seq", F.col("__base") + F.col("__rank")).drop("__base", "__rank")
+    typed = [F.col(c).cast(products.schema[c].dataType).alias(c) if c in with_seq.columns
+             else F.lit(None).cast(products.schema[c].dataType).alias(c)
+             for c in products.columns]
+    return products.unionByName(with_seq.select(*typed))
+
+
 def append_unlisted(products: DataFrame, lines: DataFrame) -> DataFrame:
     """Existing records plus one new record for each sold ProductID no record lists.
 
@@ -80,16 +97,9 @@ def append_unlisted(products: DataFrame, lines: DataFrame) -> DataFrame:
     """
     listed = products.where(F.col("id").isNotNull()).select(F.col("id").alias("ProductID"))
     unlisted = (lines.select("ProductID").where(F.col("ProductID").isNotNull()).distinct()
-                .join(listed.distinct(), "ProductID", "left_anti"))
-    numbered = with_position(unlisted, [F.col("ProductID").asc()], "rank")
-    base = products.agg(F.coalesce(F.max("seq"), F.lit(0)).alias("base_seq"))
-    new_rows = numbered.crossJoin(F.broadcast(base)).select(
-        (F.col("base_seq") + F.col("rank")).alias("seq"),
-        F.col("ProductID").alias("id"),
-        F.lit(None).cast("string").alias("name"),
-        F.lit(None).cast("bigint").alias("quantity"),
-        F.lit(None).cast("bigint").alias("price"))
-    return products.select(*PRODUCT_COLUMNS).unionByName(new_rows)
+                .join(listed.distinct(), "ProductID", "left_anti")
+                .select(F.col("ProductID").alias("id")))
+    return append_records(products.select(*PRODUCT_COLUMNS), unlisted, [F.col("id").asc()])
 
 
 def write_appended(products: DataFrame, lines: DataFrame, path: str) -> DataFrame:
@@ -104,6 +114,16 @@ def update_name(products: DataFrame, target: int = 777, new_name: str | None = "
         raise TypeError(f"target must be an integer id, got {target!r}")
     if new_name is not None and not isinstance(new_name, str):
         raise TypeError(f"new_name must be a string or None, got {new_name!r}")
-    return products.withColumn(
-        "name", F.when(F.col("id") == F.lit(target), F.lit(new_name).cast("string"))
-        .otherwise(F.col("name")))
+    return set_where(products, "name", F.col("id") == F.lit(target), new_name)
+
+
+def set_where(df: DataFrame, column: str, predicate, value) -> DataFrame:
+    """Overwrite ``column`` with ``value`` on rows where ``predicate`` is true.
+
+    A null predicate (for example a comparison with a null key) leaves the
+    row unchanged. ``value`` is a literal or a Column, cast to the column type.
+    """
+    target_type = df.schema[column].dataType
+    new = value if hasattr(value, "alias") else F.lit(value)
+    return df.withColumn(column, F.when(predicate, new.cast(target_type))
+                         .otherwise(F.col(column)))
