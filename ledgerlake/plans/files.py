@@ -185,8 +185,7 @@ class SalesLineStore:
                    .select("path", "file_id", "modified_at")
                    .checkpoint(eager=True))
         to_read = files.join(bounded_broadcast(winners.select("file_id")), "file_id", "left_semi")
-        outcomes = sf.record_outcomes(to_read).join(winners.select("file_id", "path"),
-                                                    "file_id", "inner")
+        outcomes = sf.record_outcomes(to_read)
         (outcomes.select(*INGEST_COLUMNS, "kind", "reason", "bad_columns",
                          F.when(F.col("accepted"), F.lit("accepted"))
                          .otherwise(F.lit("rejected")).alias("outcome"))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.sources import INTEGER_COLUMNS, SALES_COLUMNS, Unreadable
@@ -35,61 +35,84 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 RAW_FIELDS = (*SALES_COLUMNS, "ProductName")
 RAW_SCHEMA = pa.schema(
-    [("file_id", pa.int64()), ("format", pa.string()), ("record_no", pa.int64()),
+    [("file_id", pa.int64()), ("path", pa.string()), ("format", pa.string()),
+     ("record_no", pa.int64()),
      ("kind", pa.string()), ("problem", pa.string())]
     + [(name, pa.string()) for name in RAW_FIELDS]
     + [("invalid", pa.list_(pa.string()))])
-RAW_DDL = ("file_id bigint, format string, record_no bigint, kind string, problem string, "
+RAW_DDL = ("file_id bigint, path string, format string, record_no bigint, kind string, "
+           "problem string, "
            + ", ".join(f"{name} string" for name in RAW_FIELDS) + ", invalid array<string>")
 
 
-def tokenize_file(file_id: int, fmt: str, content: bytes) -> Iterator[tuple]:
-    """Raw rows of one file, in the column order of RAW_SCHEMA."""
-    def row(record_no, kind, values=None, invalid=(), problem=None):
-        values = values or {}
-        return (file_id, fmt, record_no, kind, problem,
+def _records_of(fmt: str, content: bytes) -> Iterator[tuple]:
+    """(record_no, kind, values, invalid, problem) for each record of one file."""
+    if fmt in ("csv", "tsv"):
+        delimiter = "," if fmt == "csv" else "\t"
+        for no, kept, values in delimited_records(content, delimiter):
+            yield (no, "record", values, (), None) if kept else \
+                (no, "dropped", {}, (), "field count differs from header")
+    elif fmt == "json":
+        for no, values, invalid in json_records(content):
+            yield no, "record", values, invalid, None
+    elif fmt == "xml":
+        for no, values in sales_items(content):
+            yield no, "record", values, (), None
+    elif fmt == "xlsx":
+        if not content:
+            raise Unreadable("empty workbook file")
+        for no, values, invalid in workbook_records(content):
+            yield no, "record", values, invalid, None
+    else:
+        raise Unreadable(f"unknown format {fmt!r}")
+
+
+def tokenize_file(file_id: int, path: str, fmt: str, content: bytes) -> Iterator[tuple]:
+    """Raw rows of one file, in the column order of RAW_SCHEMA.
+
+    A file that turns out unreadable part-way yields no records at all, only
+    its 'unreadable' row, so a reader never sees half a file.
+    """
+    def row(record_no, kind, values, invalid, problem):
+        return (file_id, path, fmt, record_no, kind, problem,
                 *[values.get(name) for name in RAW_FIELDS], list(invalid))
 
     try:
-        if fmt in ("csv", "tsv"):
-            delimiter = "," if fmt == "csv" else "\t"
-            rows = [row(no, "record" if kept else "dropped", values,
-                        problem=None if kept else "field count differs from header")
-                    for no, kept, values in delimited_records(content, delimiter)]
-        elif fmt == "json":
-            rows = [row(no, "record", values, invalid) for no, values, invalid in
-                    json_records(content)]
-        elif fmt == "xml":
-            rows = [row(no, "record", values) for no, values in sales_items(content)]
-        elif fmt == "xlsx":
-            if not content:
-                raise Unreadable("empty workbook file")
-            rows = [row(no, "record", values, invalid) for no, values, invalid in
-                    workbook_records(content)]
-        else:
-            raise Unreadable(f"unknown format {fmt!r}")
+        rows = [row(*record) for record in _records_of(fmt, content)]
     except Unreadable as exc:
-        rows = [row(None, "unreadable", problem=str(exc))]
+        rows = [row(None, "unreadable", {}, (), str(exc))]
     yield from rows
 
 
-def _tokenize_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _to_batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(list(col), type=field.type) for col, field in zip(zip(*rows), RAW_SCHEMA)],
+        schema=RAW_SCHEMA)
+
+
+def _tokenize_batches(batches: Iterator[pa.RecordBatch], rows_per_batch: int = 20_000
+                      ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("file_id").to_pylist()
+        paths = batch.column("path").to_pylist()
         formats = batch.column("format").to_pylist()
         contents = batch.column("content")
-        for i, (file_id, fmt) in enumerate(zip(ids, formats)):
+        pending: list[tuple] = []
+        for i, (file_id, path, fmt) in enumerate(zip(ids, paths, formats)):
             content = contents[i].as_py() or b""
-            rows = list(tokenize_file(file_id, fmt, content))
-            if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(list(col), type=field.type)
-                     for col, field in zip(zip(*rows), RAW_SCHEMA)], schema=RAW_SCHEMA)
+            for raw_row in tokenize_file(file_id, path, fmt, content):
+                pending.append(raw_row)
+                if len(pending) >= rows_per_batch:
+                    yield _to_batch(pending)
+                    pending = []
+            del content
+        if pending:
+            yield _to_batch(pending)
 
 
 def raw_records(files: DataFrame) -> DataFrame:
     """Tokenize every file of ``files`` (file_id, format, content) into raw rows."""
-    return (files.select("file_id", F.lower(F.col("format")).alias("format"), "content")
+    return (files.select("file_id", "path", F.lower(F.col("format")).alias("format"), "content")
             .mapInArrow(_tokenize_batches, RAW_DDL))
 
 
@@ -118,7 +141,7 @@ def typed_records(raw: DataFrame) -> DataFrame:
         bad.append(F.when(flagged | (present & value.isNull()), F.lit(name)))
     name_col = F.when(~(delimited & F.col("ProductName").isin(*NULL_TOKENS)),
                       F.col("ProductName"))
-    return raw.select("file_id", "format", "record_no", "kind", "problem", *out,
+    return raw.select("file_id", "path", "format", "record_no", "kind", "problem", *out,
                       name_col.alias("ProductName"),
                       F.filter(F.array(*bad), lambda c: c.isNotNull()).alias("bad_columns"))
 
@@ -164,12 +187,16 @@ def latest_deliveries(files: DataFrame, max_broadcast_rows: int = 2_000_000) ->
 
 
 def with_latest_flag(files: DataFrame) -> DataFrame:
-    """Metadata of every delivery plus ``latest`` (true for the newest of its path)."""
-    rank = F.row_number().over(Window.partitionBy("path")
-                               .orderBy(F.col("modified_at").desc(), F.col("file_id").desc()))
+    """Metadata of every delivery plus ``latest`` (true for the newest of its path).
+
+    The newest delivery per path comes from a partial aggregate, so a path
+    delivered very many times never gathers its deliveries in one task.
+    """
+    latest = bounded_broadcast(latest_file_ids(files).withColumn("latest", F.lit(True)))
     return (files.select("file_id", "path", "format", F.octet_length("content").alias("bytes"),
                          "modified_at")
-            .withColumn("latest", rank == 1))
+            .join(latest, "file_id", "left")
+            .withColumn("latest", F.coalesce(F.col("latest"), F.lit(False))))
 
 
 def record_outcomes(files: DataFrame) -> DataFrame:
@@ -189,11 +216,8 @@ def record_outcomes(files: DataFrame) -> DataFrame:
 
 def accepted_lines(files: DataFrame) -> DataFrame:
     """Accepted records of the latest delivery of each path, as the ingest keeps them."""
-    latest = latest_deliveries(files)
-    paths = latest.select("file_id", "path")
-    outcomes = record_outcomes(latest).where(F.col("accepted"))
-    return (outcomes.join(paths, "file_id", "inner")
-            .select("file_id", "path", "record_no", *SALES_COLUMNS, "ProductName"))
+    outcomes = record_outcomes(latest_deliveries(files)).where(F.col("accepted"))
+    return outcomes.select("file_id", "path", "record_no", *SALES_COLUMNS, "ProductName")
 
 
 def file_summary(files: DataFrame) -> DataFrame:

@@ -65,3 +65,38 @@ def test_folder_reader_matches_table_reader(spark, sf001, tmp_path):
     texts = whole_text_files(spark, str(tmp_path / "incoming" / "sales" / "*" / "*.csv"))
     assert texts.count() == sum(1 for p, _ in rows if p.endswith(".csv"))
     assert all(os.path.basename(r.path).endswith(".csv") for r in texts.collect())
+
+
+def test_call_per_row_captures_failures(spark):
+    from ledgerlake.operators.remote import call_per_row
+
+    def make_send():
+        def send(body):
+            # Made-up service behaviour for the test: echo, or fail on request.
+            if body == "boom":
+                raise ConnectionError("refused")
+            return body.upper()
+        return send
+
+    df = spark.createDataFrame([(1, "a"), (2, "boom"), (3, None)], "id bigint, body string")
+    got = {r.id: (r.response, r.call_error) for r in call_per_row(df, "body", make_send).collect()}
+    assert got[1] == ("A", None)
+    assert got[2] == (None, "ConnectionError: refused")
+    assert got[3] == (None, None)
+
+
+def test_versioned_table_ignores_unfinished_versions(spark, tmp_path):
+    from ledgerlake.sinks import VersionedTable
+    root = tmp_path / "table"
+    table = VersionedTable(spark, str(root))
+    one = spark.createDataFrame([(1, 1.0)], "k bigint, v double")
+    assert table.commit("a", lambda current: one)
+    assert not table.commit("a", lambda current: one.union(one))
+    # A version folder left without its success marker, as by a crash mid-write.
+    (root / "v=000000002-batch=b").mkdir()
+    (root / "v=000000002-batch=b" / "part-0.parquet").write_bytes(b"junk")
+    assert table.committed_batches() == {"a"}
+    assert table.commit("b", lambda current: current.union(one))
+    assert table.current().count() == 2
+    with pytest.raises(ValueError):
+        table.commit("bad/id", lambda current: one)
