@@ -239,17 +239,20 @@ def merge_order_totals(store, lines_batch: DataFrame, batch_id) -> bool:
 
     New orders are inserted and existing ones get their total increased. The
     batch is reduced to one row per order before it meets the stored table,
-    and ``store`` (a VersionedTable) applies each batch id at most once, so a
-    batch re-run after a stop is not counted twice.
+    and ``store`` (a KeyedTable on OrderID) applies each batch id at most once
+    and rewrites only the key ranges the batch touches, so a batch re-run after
+    a stop is not counted twice and a merge costs work in proportion to it.
     """
     if store.has_batch(batch_id):
         return False
-    batch = order_totals(lines_batch)
 
-    def build(current: DataFrame | None) -> DataFrame:
-        if current is None:
+    def combine(old: DataFrame | None, batch: DataFrame) -> DataFrame:
+        if old is None:
             return batch
-        return (current.unionByName(batch).groupBy("OrderID")
+        return (old.unionByName(batch).groupBy("OrderID")
                 .agg(F.sum("Total").alias("Total")))
 
-    return store.commit(batch_id, build, sort_key="OrderID")
+    return store.merge(batch_id, order_totals(lines_batch), combine)
+
+
+ORDER_TOTALS_DDL = "OrderID bigint, Total double"

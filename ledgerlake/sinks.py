@@ -19,6 +19,7 @@ import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, sort_key: str | list[str] | None = None,
@@ -115,3 +116,69 @@ class VersionedTable:
         current = self.spark.read.parquet(f"{self.root}/{versions[-1][2]}") if versions else None
         write_table(build(current), f"{self.root}/v={number:09d}-batch={batch}", sort_key)
         return True
+
+
+class KeyedTable:
+    """A table keyed by an integer column, stored in key-range buckets, merged batch by batch.
+
+    Bucket b holds the keys in [b * width, (b + 1) * width). A batch rewrites
+    only the buckets its keys fall in; the others are carried over by
+    reference. Which file set is current for each bucket is recorded in a
+    small VersionedTable (one row per bucket), so each batch id is applied at
+    most once and a crash mid-batch leaves the previous state readable.
+
+    With keys that grow over time (order ids, request ids) a batch of new
+    rows touches only the newest buckets, so a merge costs work in proportion
+    to the batch, not to the whole table. Choose ``width`` so a bucket holds
+    tens to hundreds of megabytes: the bucket list is read on the driver.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, schema: str,
+                 width: int = 1 << 22):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+        self.schema = schema
+        self.width = width
+        self.manifest = VersionedTable(spark, f"{self.root}/manifest")
+
+    def _bucket(self):
+        return F.floor(F.col(self.key) / F.lit(self.width)).cast("bigint")
+
+    def has_batch(self, batch_id) -> bool:
+        return self.manifest.has_batch(batch_id)
+
+    def _entries(self) -> list[tuple[int, str]]:
+        current = self.manifest.current("bucket bigint, path string")
+        return [(r.bucket, r.path) for r in current.collect()]
+
+    def current(self) -> DataFrame:
+        paths = [path for _, path in self._entries()]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def merge(self, batch_id, batch: DataFrame,
+              combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> bool:
+        """Apply ``combine(old rows of the touched buckets, batch)`` once per ``batch_id``.
+
+        ``combine`` returns the complete new content of the touched buckets.
+        """
+        batch_name = _safe_batch(batch_id)
+        if self.manifest.has_batch(batch_name):
+            return False
+        batch = batch.checkpoint(eager=True)
+        touched = sorted(r[0] for r in batch.select(self._bucket().alias("b")).distinct()
+                         .collect())
+        entries = dict(self._entries())
+        old_paths = [entries[b] for b in touched if b in entries]
+        old = (self.spark.read.schema(self.schema).parquet(*old_paths) if old_paths else None)
+        merged = combine(old, batch).withColumn("__bucket", self._bucket())
+        out = f"{self.root}/data/batch={batch_name}"
+        (merged.repartition("__bucket").sortWithinPartitions(self.key)
+         .write.mode("overwrite").partitionBy("__bucket").parquet(out))
+        written = {b: f"{out}/__bucket={b}" for b in touched
+                   if path_exists(self.spark, f"{out}/__bucket={b}")}
+        rows = [(b, p) for b, p in entries.items() if b not in touched] + sorted(written.items())
+        new_manifest = self.spark.createDataFrame(rows, "bucket bigint, path string")
+        return self.manifest.commit(batch_name, lambda _: new_manifest)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions.sales import line_total
-from ledgerlake.sinks import VersionedTable
+from ledgerlake.plans.orders import ORDER_TOTALS_DDL
+from ledgerlake.sinks import KeyedTable
 from ledgerlake.streaming import start
 
 LINE_DDL = ("OrderID bigint, ProductID bigint, UnitPrice double, Quantity bigint, "
@@ -30,19 +31,19 @@ def order_totals_stream(spark: SparkSession, source: str, checkpoint: str, table
              .parquet(source))
     totals = (lines.where(F.col("OrderID").isNotNull()).groupBy("OrderID")
               .agg(F.coalesce(F.sum(line_total()), F.lit(0.0)).alias("Total")))
-    store = VersionedTable(spark, table_root)
+    store = KeyedTable(spark, table_root, "OrderID", ORDER_TOTALS_DDL)
+
+    def replace(old: DataFrame | None, batch: DataFrame) -> DataFrame:
+        if old is None:
+            return batch
+        return old.join(batch.select("OrderID"), "OrderID", "left_anti").unionByName(batch)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        def build(current: DataFrame | None) -> DataFrame:
-            if current is None:
-                return batch
-            return current.join(batch.select("OrderID"), "OrderID", "left_anti") \
-                .unionByName(batch)
-        store.commit(f"stream-{batch_id}", build, sort_key="OrderID")
+        store.merge(f"stream-{batch_id}", batch, replace)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
     return start(writer, checkpoint, until_caught_up)
 
 
 def stored_totals(spark: SparkSession, table_root: str) -> DataFrame:
-    return VersionedTable(spark, table_root).current("OrderID bigint, Total double")
+    return KeyedTable(spark, table_root, "OrderID", ORDER_TOTALS_DDL).current()

@@ -100,3 +100,22 @@ def test_versioned_table_ignores_unfinished_versions(spark, tmp_path):
     assert table.current().count() == 2
     with pytest.raises(ValueError):
         table.commit("bad/id", lambda current: one)
+
+
+def test_keyed_table_rewrites_only_touched_buckets(spark, tmp_path):
+    from ledgerlake.plans.orders import ORDER_TOTALS_DDL, merge_order_totals
+    from ledgerlake.sinks import KeyedTable
+    table = KeyedTable(spark, str(tmp_path / "totals"), "OrderID", ORDER_TOTALS_DDL, width=10)
+    schema = ("OrderID bigint, ProductID bigint, UnitPrice double, Quantity bigint, "
+              "Discount double, OrderDate timestamp")
+    first = spark.createDataFrame([(1, 1, 1.0, 1, 0.0, None), (15, 1, 2.0, 1, 0.0, None),
+                                   (None, 1, 9.0, 1, 0.0, None)], schema)
+    second = spark.createDataFrame([(16, 1, 3.0, 1, 0.0, None), (15, 1, 4.0, 1, 0.5, None)],
+                                   schema)
+    assert merge_order_totals(table, first, "b1")
+    before = dict(table._entries())
+    assert merge_order_totals(table, second, "b2")
+    assert not merge_order_totals(table, second, "b2")
+    after = dict(table._entries())
+    assert after[0] == before[0] and after[1] != before[1]
+    assert sorted(rows_of(table.current())) == [(1, 1.0), (15, 4.0), (16, 3.0)]
