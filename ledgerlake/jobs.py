@@ -18,7 +18,6 @@ from ledgerlake.plans import products as product_plans
 from ledgerlake.plans import store as store_plans
 from ledgerlake.plans import translation as translation_plans
 from ledgerlake.session import work_folder
-from ledgerlake.sinks import VersionedTable
 from ledgerlake.sources.sales_files import file_summary
 from ledgerlake.tables import read_table
 
@@ -202,10 +201,9 @@ def distinct_translation_requests(spark: SparkSession, folder: str) -> DataFrame
 
 
 def translation_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    store = VersionedTable(spark, work_folder(spark, "translation_outcomes"))
-    translation_plans.merge_replies(store, _requests(spark, folder), _replies(spark, folder),
-                                    "all-replies")
-    return translation_plans.stored_outcomes(store)
+    store = translation_plans.outcome_store(spark, work_folder(spark, "translation_outcomes"))
+    translation_plans.merge_replies(store, _replies(spark, folder), "all-replies")
+    return translation_plans.stored_outcomes(store, _requests(spark, folder))
 
 
 def translation_retry_queue(spark: SparkSession, folder: str) -> DataFrame:

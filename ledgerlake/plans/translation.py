@@ -9,7 +9,7 @@ from ledgerlake.functions.translation import (DEFAULT_DEST, DEFAULT_MODEL, DEFAU
                                               blank_text, normalise_code, reply_content,
                                               reply_problem, request_body)
 from ledgerlake.operators.remote import call_per_row
-from ledgerlake.sinks import VersionedTable, write_table
+from ledgerlake.sinks import KeyedTable, write_table
 from ledgerlake.tables import bounded_broadcast
 
 TRANSLATION_REQUEST_CHECK_SQL = r"""
@@ -68,8 +68,6 @@ FROM translation_requests
 WHERE text IS NOT NULL
 """
 
-OUTCOME_SCHEMA = ("request_id bigint, attempts bigint, translation string, ok boolean, "
-                  "win_attempt int, win_reply_id bigint")
 
 
 def request_bodies(requests: DataFrame, model: str = DEFAULT_MODEL) -> DataFrame:
@@ -146,47 +144,63 @@ def outcomes(requests: DataFrame, replies: DataFrame) -> DataFrame:
                     F.col("win.content").isNotNull().alias("ok")))
 
 
-def merge_replies(store: VersionedTable, requests: DataFrame, replies: DataFrame, batch_id
-                  ) -> bool:
-    """Upsert a batch of replies into the stored outcome table, once per ``batch_id``.
+WINNER_DDL = ("request_id bigint, attempts bigint, translation string, "
+              "win_attempt int, win_reply_id bigint")
 
-    The stored row of a request keeps its winning (attempt, reply_id); a new
-    reply replaces it only when larger, so late replies of earlier attempts
-    change nothing, and attempts add up across batches.
+
+def reply_winners(replies: DataFrame) -> DataFrame:
+    """Per request: reply count and the winning reply's (content, attempt, reply_id), flat."""
+    return latest_outcomes(replies).select(
+        "request_id", "attempts", F.col("win.content").alias("translation"),
+        F.col("win.attempt").alias("win_attempt"), F.col("win.reply_id").alias("win_reply_id"))
+
+
+def merge_replies(store: KeyedTable, replies: DataFrame, batch_id) -> bool:
+    """Upsert a batch of replies into the stored per-request winners, once per ``batch_id``.
+
+    A stored request keeps its winning (attempt, reply_id); a new reply
+    replaces it only when larger, so late replies of earlier attempts change
+    nothing, and attempts add up across batches. Only the request-id ranges
+    the batch touches are rewritten.
+    """
+    if store.has_batch(batch_id):
+        return False
+
+    def combine(old: DataFrame | None, batch: DataFrame) -> DataFrame:
+        if old is None:
+            return batch
+        o, b = old.alias("o"), batch.alias("b")
+        take_new = F.col("b.request_id").isNotNull() & (
+            F.col("o.request_id").isNull()
+            | (F.struct(F.col("b.win_attempt"), F.col("b.win_reply_id"))
+               > F.struct(F.col("o.win_attempt"), F.col("o.win_reply_id"))))
+
+        def pick(name: str):
+            return F.when(take_new, F.col(f"b.{name}")).otherwise(F.col(f"o.{name}")).alias(name)
+
+        return o.join(b, F.col("o.request_id") == F.col("b.request_id"), "full").select(
+            F.coalesce(F.col("o.request_id"), F.col("b.request_id")).alias("request_id"),
+            (F.coalesce(F.col("o.attempts"), F.lit(0))
+             + F.coalesce(F.col("b.attempts"), F.lit(0))).alias("attempts"),
+            pick("translation"), pick("win_attempt"), pick("win_reply_id"))
+
+    return store.merge(batch_id, reply_winners(replies), combine)
+
+
+def outcome_store(spark, root: str, width: int = 1 << 22) -> KeyedTable:
+    """The stored per-request reply winners at ``root``, bucketed by request_id."""
+    return KeyedTable(spark, root, "request_id", WINNER_DDL, width)
+
+
+def stored_outcomes(store: KeyedTable, requests: DataFrame) -> DataFrame:
+    """(request_id, attempts, translation, ok) for every request, from the stored winners.
+
+    Replies of unknown request ids stay in the store but do not appear here.
     """
-    batch = latest_outcomes(replies.join(requests.select("request_id"), "request_id",
-                                         "left_semi"))
-
-    def build(current: DataFrame | None) -> DataFrame:
-        if current is None:
-            current = (requests.select("request_id")
-                       .withColumn("attempts", F.lit(0).cast("bigint"))
-                       .withColumn("translation", F.lit(None).cast("string"))
-                       .withColumn("ok", F.lit(False))
-                       .withColumn("win_attempt", F.lit(None).cast("int"))
-                       .withColumn("win_reply_id", F.lit(None).cast("bigint")))
-        old_order = F.struct(F.col("win_attempt"), F.col("win_reply_id"))
-        new_order = F.struct(F.col("win.attempt"), F.col("win.reply_id"))
-        take_new = F.col("win").isNotNull() & (
-            F.col("win_attempt").isNull() | (new_order > old_order))
-        merged = current.join(batch, "request_id", "left")
-        translation = F.when(take_new, F.col("win.content")).otherwise(F.col("translation"))
-        return merged.select(
-            "request_id",
-            (current["attempts"] + F.coalesce(batch["attempts"], F.lit(0))).alias("attempts"),
-            translation.alias("translation"),
-            translation.isNotNull().alias("ok"),
-            F.when(take_new, F.col("win.attempt")).otherwise(F.col("win_attempt"))
-            .alias("win_attempt"),
-            F.when(take_new, F.col("win.reply_id")).otherwise(F.col("win_reply_id"))
-            .alias("win_reply_id"))
-
-    return store.commit(batch_id, build, sort_key="request_id")
-
-
-def stored_outcomes(store: VersionedTable) -> DataFrame:
-    """The public columns of the stored outcome table."""
-    return store.current(OUTCOME_SCHEMA).select("request_id", "attempts", "translation", "ok")
+    winners = store.current()
+    return (requests.select("request_id").join(winners, "request_id", "left")
+            .select("request_id", F.coalesce(F.col("attempts"), F.lit(0)).alias("attempts"),
+                    "translation", F.col("translation").isNotNull().alias("ok")))
 
 
 def retry_queue(requests: DataFrame, languages: DataFrame, replies: DataFrame) -> DataFrame:
@@ -231,22 +245,26 @@ def translate(requests: DataFrame, languages: DataFrame, make_send, model: str =
                          error.alias("error"))
 
 
-def translate_into(store: VersionedTable, requests: DataFrame, languages: DataFrame, make_send,
+def translate_into(store: KeyedTable, requests: DataFrame, languages: DataFrame, make_send,
                    batch_id, model: str = DEFAULT_MODEL, max_in_flight: int = 4) -> bool:
     """Translate a batch of requests and upsert the outcomes by request_id, once per batch.
 
-    The outcomes are written in the same job that makes the calls, so the
+    The outcomes are checkpointed in the same job that makes the calls, so the
     service sees each request of a committed batch once; a batch id already
     committed is skipped without calling anything.
     """
     if store.has_batch(batch_id):
         return False
-    fresh = translate(requests, languages, make_send, model, max_in_flight)
 
-    def build(current: DataFrame | None) -> DataFrame:
-        if current is None:
+    def replace(old: DataFrame | None, fresh: DataFrame) -> DataFrame:
+        if old is None:
             return fresh
-        return current.join(fresh.select("request_id"), "request_id", "left_anti") \
-            .unionByName(fresh)
+        return old.join(fresh.select("request_id"), "request_id", "left_anti").unionByName(fresh)
+
+    return store.merge(batch_id, translate(requests, languages, make_send, model, max_in_flight),
+                       replace)
+
 
-    return store.commit(batch_id, build, sort_key="request_id")
+def translated_store(spark, root: str, width: int = 1 << 22) -> KeyedTable:
+    """The stored translation outcomes at ``root``, bucketed by request_id."""
+    return KeyedTable(spark, root, "request_id", TRANSLATED_DDL, width)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlake.plans.translation import merge_replies, translate_into
-from ledgerlake.sinks import VersionedTable
+from ledgerlake.plans.translation import (merge_replies, outcome_store, translate_into,
+                                          translated_store)
 from ledgerlake.streaming import start
 
 REPLY_DDL = ("reply_id bigint, request_id bigint, attempt int, received_at timestamp, "
@@ -14,21 +14,22 @@ REPLY_DDL = ("reply_id bigint, request_id bigint, attempt int, received_at times
 REQUEST_DDL = "request_id bigint, text string, src string, dest string, requested_at timestamp"
 
 
-def outcomes_stream(spark: SparkSession, requests: DataFrame, source: str, checkpoint: str,
+def outcomes_stream(spark: SparkSession, source: str, checkpoint: str,
                     table_root: str, files_per_batch: int = 1, until_caught_up: bool = True,
                     schema=None) -> StreamingQuery:
-    """Upsert per-request outcomes from reply files landing in ``source``.
+    """Upsert per-request reply winners from reply files landing in ``source``.
 
     A reply replaces the stored outcome only when its (attempt, reply_id) is
-    larger, so late replies of earlier attempts change nothing.
+    larger, so late replies of earlier attempts change nothing. Read the
+    outcomes with ``plans.translation.stored_outcomes(store, requests)``.
     """
     replies = (spark.readStream.schema(schema or REPLY_DDL)
                .option("maxFilesPerTrigger", files_per_batch)
                .parquet(source))
-    store = VersionedTable(spark, table_root)
+    store = outcome_store(spark, table_root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_replies(store, requests, batch, f"stream-{batch_id}")
+        merge_replies(store, batch, f"stream-{batch_id}")
 
     return start(replies.writeStream.foreachBatch(merge), checkpoint, until_caught_up)
 
@@ -43,7 +44,7 @@ def translation_stream(spark: SparkSession, languages: DataFrame, source: str, c
     """
     requests = (spark.readStream.schema(schema or REQUEST_DDL)
                 .option("maxFilesPerTrigger", files_per_batch).parquet(source))
-    store = VersionedTable(spark, table_root)
+    store = translated_store(spark, table_root)
 
     def translate(batch: DataFrame, batch_id: int) -> None:
         translate_into(store, batch, languages, make_send, f"stream-{batch_id}")

@@ -10,7 +10,6 @@ import pytest
 from conftest import assert_close_rows, duck, duck_rows, rows_of
 from ledgerlake import jobs
 from ledgerlake.plans import equations, grid, products, store, translation
-from ledgerlake.sinks import VersionedTable
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -157,10 +156,10 @@ def test_outcome_merge_is_split_independent_and_idempotent(spark, odd, tmp_path)
     requests = spark.read.parquet(f"{odd}/translation_requests.parquet")
     replies = spark.read.parquet(f"{odd}/translation_replies.parquet")
     whole = rows_of(translation.outcomes(requests, replies))
-    table = VersionedTable(spark, str(tmp_path / "outcomes"))
+    table = translation.outcome_store(spark, str(tmp_path / "outcomes"), width=64)
     late_first = replies.where("attempt > 1")
     early_later = replies.where("attempt <= 1")
-    assert translation.merge_replies(table, requests, late_first, "b1")
-    assert translation.merge_replies(table, requests, early_later, "b2")
-    assert not translation.merge_replies(table, requests, early_later, "b2")
-    assert_close_rows(rows_of(translation.stored_outcomes(table)), whole)
+    assert translation.merge_replies(table, late_first, "b1")
+    assert translation.merge_replies(table, early_later, "b2")
+    assert not translation.merge_replies(table, early_later, "b2")
+    assert_close_rows(rows_of(translation.stored_outcomes(table, requests)), whole)
