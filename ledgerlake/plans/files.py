@@ -17,7 +17,7 @@ from ledgerlake.sources import SALES_COLUMNS, Unreadable
 from ledgerlake.sources import sales_files as sf
 from ledgerlake.sources.delimited import decode_text
 from ledgerlake.sources.xml_docs import find_elements, record_field
-from ledgerlake.tables import bounded_broadcast
+from ledgerlake.tables import bounded_broadcast, spread_for_python
 
 INGEST_COLUMNS = ("file_id", "path", "record_no", *SALES_COLUMNS)
 MANIFEST_DDL = "path string, file_id bigint, modified_at timestamp"
@@ -58,7 +58,7 @@ def _decode_utf8(content: pd.Series) -> pd.Series:
 
 def whole_file_text(files: DataFrame) -> DataFrame:
     """One row per non-workbook file: its UTF-8 text (BOM dropped, bad bytes as U+FFFD)."""
-    text = files.where(F.col("format") != "xlsx").select(
+    text = spread_for_python(files.where(F.col("format") != "xlsx")).select(
         "file_id", "path", "format", _decode_utf8("content").alias("text"))
     return text.withColumn("n_chars", F.char_length("text").cast("bigint"))
 
@@ -88,8 +88,8 @@ def xml_tag_search(files: DataFrame, tag: str = "UelSample") -> DataFrame:
     """(file_id, position, markup) of every element named ``tag`` in each XML file."""
     if not isinstance(tag, str) or not tag:
         raise TypeError("tag must be a non-empty string")
-    return (files.where(F.col("format") == "xml").select("file_id", "content")
-            .mapInArrow(_search_batches(tag), "file_id bigint, position bigint, markup string"))
+    xml = spread_for_python(files.where(F.col("format") == "xml").select("file_id", "content"))
+    return xml.mapInArrow(_search_batches(tag), "file_id bigint, position bigint, markup string")
 
 
 def _field_batches(index: int, field: str):
@@ -113,8 +113,8 @@ def xml_record_field(files: DataFrame, index: int = 1, field: str = "OrderID") -
     """(file_id, value): ``field`` of the record at 0-based ``index`` of each sales document."""
     if isinstance(index, bool) or not isinstance(index, int):
         raise TypeError("index must be an integer")
-    return (files.where(F.col("format") == "xml").select("file_id", "content")
-            .mapInArrow(_field_batches(index, field), "file_id bigint, value string"))
+    xml = spread_for_python(files.where(F.col("format") == "xml").select("file_id", "content"))
+    return xml.mapInArrow(_field_batches(index, field), "file_id bigint, value string")
 
 
 # --- revenue straight from the files ------------------------------------------------

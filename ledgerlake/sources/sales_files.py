@@ -25,7 +25,7 @@ from ledgerlake.sources.delimited import delimited_records
 from ledgerlake.sources.json_docs import json_records
 from ledgerlake.sources.workbook import workbook_records
 from ledgerlake.sources.xml_docs import sales_items
-from ledgerlake.tables import bounded_broadcast
+from ledgerlake.tables import bounded_broadcast, spread_for_python
 
 FORMATS = ("csv", "tsv", "json", "xml", "xlsx")
 # Text values read as missing in CSV and tab-delimited files.
@@ -112,8 +112,9 @@ def _tokenize_batches(batches: Iterator[pa.RecordBatch], rows_per_batch: int = 2
 
 def raw_records(files: DataFrame) -> DataFrame:
     """Tokenize every file of ``files`` (file_id, format, content) into raw rows."""
-    return (files.select("file_id", "path", F.lower(F.col("format")).alias("format"), "content")
-            .mapInArrow(_tokenize_batches, RAW_DDL))
+    selected = files.select("file_id", "path", F.lower(F.col("format")).alias("format"),
+                            "content")
+    return spread_for_python(selected).mapInArrow(_tokenize_batches, RAW_DDL)
 
 
 def _typed(raw: Column, integer: bool) -> Column:

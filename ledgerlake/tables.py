@@ -23,3 +23,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Give a Python-heavy stage at least one partition per core.
+
+    A table stored as one large row group scans as a single task, which would
+    run every per-file parser on one core. When the input has fewer partitions
+    than the default parallelism it is round-robin repartitioned; a wide input
+    (the normal case on a cluster) is returned unchanged, with no shuffle.
+    """
+    wanted = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < wanted:
+        return df.repartition(wanted)
+    return df
