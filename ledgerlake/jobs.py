@@ -276,3 +276,7 @@ def file_top_products(spark: SparkSession, folder: str, k: int = 3) -> DataFrame
 
 def product_name_totals(spark: SparkSession, folder: str) -> DataFrame:
     return file_plans.product_name_totals(_files(spark, folder))
+
+
+def monthly_top_products(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    return order_plans.monthly_top_products(_lines(spark, folder), k)

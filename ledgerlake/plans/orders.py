@@ -11,12 +11,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.sales import line_total, present
 from ledgerlake.operators.aggregates import order_totals, product_totals, with_line_total
-from ledgerlake.operators.ranking import check_number, top_k
+from ledgerlake.operators.grouped import reduce_groups
+from ledgerlake.operators.ranking import check_count, check_number, top_k
 from ledgerlake.sinks import path_exists, write_table
 
 # Reference SQL (DuckDB) for the jobs below, with their default parameters.
@@ -230,7 +231,6 @@ def order_group_apply(lines: DataFrame,
     See :func:`ledgerlake.operators.grouped.reduce_groups`; the defaults give
     the order's discounted total.
     """
-    from ledgerlake.operators.grouped import reduce_groups
     return reduce_groups(lines, "OrderID", partial, combine, value_type, value_name="value")
 
 
@@ -256,3 +256,39 @@ def merge_order_totals(store, lines_batch: DataFrame, batch_id) -> bool:
 
 
 ORDER_TOTALS_DDL = "OrderID bigint, Total double"
+
+
+MONTHLY_TOP_PRODUCTS_SQL = """
+WITH monthly AS (
+  SELECT date_trunc('month', OrderDate) AS month, ProductID,
+         COALESCE(SUM(CASE WHEN isnan(UnitPrice) OR isnan(Discount) THEN NULL
+                           ELSE UnitPrice * Quantity * (1 - Discount) END), 0.0) AS Total
+  FROM order_lines WHERE OrderDate IS NOT NULL
+  GROUP BY 1, 2),
+ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY month ORDER BY Total DESC, ProductID) AS rank
+  FROM monthly)
+SELECT month, rank, ProductID, Total FROM ranked WHERE rank <= 3
+ORDER BY month, rank
+"""
+
+
+def monthly_top_products(lines: DataFrame, k: int = 3) -> DataFrame:
+    """The k highest-revenue products of each calendar month of OrderDate.
+
+    Columns: month (first instant of the month), rank (1..k), ProductID,
+    Total. Lines without an OrderDate belong to no month. Revenue is first
+    summed per (month, product) with a partial aggregate, so the ranking
+    window sees one row per product and month; the window is partitioned by
+    month, so months are ranked in parallel and none holds raw lines.
+    """
+    k = check_count(k, "k")
+    month = F.date_trunc("month", F.col("OrderDate"))
+    per_month = (lines.where(F.col("OrderDate").isNotNull())
+                 .groupBy(month.alias("month"), "ProductID")
+                 .agg(F.coalesce(F.sum(line_total()), F.lit(0.0)).alias("Total")))
+    rank = F.row_number().over(Window.partitionBy("month")
+                               .orderBy(F.col("Total").desc(), F.col("ProductID").asc()))
+    return (per_month.withColumn("rank", rank).where(F.col("rank") <= k)
+            .select("month", F.col("rank").cast("bigint").alias("rank"), "ProductID", "Total")
+            .orderBy("month", "rank"))

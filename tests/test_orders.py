@@ -109,6 +109,7 @@ def test_distinct_treats_nan_and_null_as_equal(spark):
     (jobs.product_totals, plans.PRODUCT_TOTALS_SQL, False),
     (jobs.order_total_bands, plans.ORDER_TOTAL_BANDS_SQL, False),
     (jobs.order_lines_quarantine, plans.ORDER_LINES_QUARANTINE_SQL, False),
+    (jobs.monthly_top_products, plans.MONTHLY_TOP_PRODUCTS_SQL, True),
 ])
 def test_jobs_match_reference_sql(spark, sf001, con, job, sql, ordered):
     assert_close_rows(rows_of(job(spark, sf001)), duck_rows(con, sql), ordered=ordered)
