@@ -177,7 +177,8 @@ class SalesLineStore:
         meta = files.select("file_id", "path", "modified_at")
         key = F.struct(F.col("modified_at"), F.col("file_id"))
         newest = meta.groupBy("path").agg(F.max_by(key, key).alias("k")).select(
-            "path", F.col("k.file_id").alias("file_id"), F.col("k.modified_at").alias("modified_at"))
+            "path", F.col("k.file_id").alias("file_id"),
+            F.col("k.modified_at").alias("modified_at"))
         stored = current.select("path", F.struct("modified_at", "file_id").alias("old"))
         winners = (newest.join(stored, "path", "left")
                    .where(F.col("old").isNull() |

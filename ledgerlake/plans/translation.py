@@ -126,7 +126,8 @@ def distinct_requests(requests: DataFrame, languages: DataFrame) -> DataFrame:
 
 
 def latest_outcomes(replies: DataFrame) -> DataFrame:
-    """Per request: reply count and the content of the reply with the largest (attempt, reply_id)."""
+    """Per request: reply count and the content of its reply with the largest (attempt, reply_id).
+    """
     order = F.struct(F.col("attempt"), F.col("reply_id"))
     return (replies.withColumn("content", reply_content())
             .groupBy("request_id")

@@ -194,7 +194,8 @@ def with_latest_flag(files: DataFrame) -> DataFrame:
     delivered very many times never gathers its deliveries in one task.
     """
     latest = bounded_broadcast(latest_file_ids(files).withColumn("latest", F.lit(True)))
-    return (files.select("file_id", "path", "format", F.octet_length("content").cast("bigint").alias("bytes"),
+    size = F.octet_length("content").cast("bigint")
+    return (files.select("file_id", "path", "format", size.alias("bytes"),
                          "modified_at")
             .join(latest, "file_id", "left")
             .withColumn("latest", F.coalesce(F.col("latest"), F.lit(False))))

@@ -21,7 +21,10 @@ def parse_document(content: bytes) -> ET.Element:
 
 
 def child_text(record: ET.Element, name: str) -> str | None:
-    """Text of the first child called ``name``, entities decoded, trimmed; None if absent or empty."""
+    """Text of the first child called ``name``, entities decoded and trimmed.
+
+    None when the child is absent or empty.
+    """
     child = record.find(name)
     if child is None:
         return None

@@ -125,7 +125,8 @@ def test_line_totals_and_distinct_counts(spark, sf001, con):
 
 def test_order_totals_plan_has_partial_aggregate(spark, sf001):
     plan = jobs.orders_in_range(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "HashAggregate" in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+    assert "HashAggregate" in plan
+    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     top = jobs.top_products(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in top
 
