@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType
 
 from ledgerlake.functions.sales import line_total
 from ledgerlake.operators.ranking import check_number, top_k
-from ledgerlake.sinks import VersionedTable, list_children, path_exists
+from ledgerlake.sinks import VersionedTable, glob_paths
 from ledgerlake.sources import SALES_COLUMNS, Unreadable
 from ledgerlake.sources import sales_files as sf
 from ledgerlake.sources.delimited import decode_text
@@ -204,12 +204,11 @@ class SalesLineStore:
         """Records of committed batches only: a folder left by an interrupted batch
         that was never committed is ignored."""
         committed = self.manifest.committed_batches()
-        batches = [name for name in list_children(self.spark, f"{self.root}/records")
-                   if name.startswith("batch=") and name[len("batch="):] in committed
-                   and path_exists(self.spark, f"{self.root}/records/{name}/outcome={outcome}")]
-        if not batches:
+        paths = [path for path in glob_paths(self.spark,
+                                             f"{self.root}/records/batch=*/outcome={outcome}")
+                 if path.rstrip("/").split("/")[-2][len("batch="):] in committed]
+        if not paths:
             return None
-        paths = [f"{self.root}/records/{name}/outcome={outcome}" for name in batches]
         return self.spark.read.parquet(*paths)
 
     def accepted(self) -> DataFrame:

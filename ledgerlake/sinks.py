@@ -53,6 +53,13 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(jpath)]
 
 
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths matching a Hadoop glob ``pattern``, in one listing call per directory level."""
+    fs, jpath, _ = _fs(spark, pattern)
+    statuses = fs.globStatus(jpath)
+    return [] if statuses is None else [status.getPath().toString() for status in statuses]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath, _ = _fs(spark, path)
     return bool(fs.exists(jpath))
@@ -76,10 +83,15 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     def _versions(self) -> list[tuple[int, str, str]]:
+        """(number, batch id, folder name) of complete versions, oldest first.
+
+        One glob over the success markers lists them all, however many there are.
+        """
         found = []
-        for name in list_children(self.spark, self.root):
+        for marker in glob_paths(self.spark, f"{self.root}/v=*/_SUCCESS"):
+            name = marker.rstrip("/").split("/")[-2]
             m = _VERSION.match(name)
-            if m and path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
+            if m:
                 found.append((int(m.group(1)), m.group(2), name))
         return sorted(found)
 
@@ -177,8 +189,8 @@ class KeyedTable:
         out = f"{self.root}/data/batch={batch_name}"
         (merged.repartition("__bucket").sortWithinPartitions(self.key)
          .write.mode("overwrite").partitionBy("__bucket").parquet(out))
-        written = {b: f"{out}/__bucket={b}" for b in touched
-                   if path_exists(self.spark, f"{out}/__bucket={b}")}
+        present = set(list_children(self.spark, out))
+        written = {b: f"{out}/__bucket={b}" for b in touched if f"__bucket={b}" in present}
         rows = [(b, p) for b, p in entries.items() if b not in touched] + sorted(written.items())
         new_manifest = self.spark.createDataFrame(rows, "bucket bigint, path string")
         return self.manifest.commit(batch_name, lambda _: new_manifest)
