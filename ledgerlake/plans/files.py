@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType
 
 from ledgerlake.functions.sales import line_total
 from ledgerlake.operators.ranking import check_number, top_k
-from ledgerlake.sinks import VersionedTable, glob_paths
+from ledgerlake.sinks import VersionedTable, glob_paths, safe_batch_id
 from ledgerlake.sources import SALES_COLUMNS, Unreadable
 from ledgerlake.sources import sales_files as sf
 from ledgerlake.sources.delimited import decode_text
@@ -171,14 +171,17 @@ class SalesLineStore:
 
     def ingest(self, files: DataFrame, batch_id) -> bool:
         """Apply one batch of deliveries; returns False if ``batch_id`` was applied before."""
+        batch_id = safe_batch_id(batch_id)
         if self.manifest.has_batch(batch_id):
             return False
-        current = self.manifest.current(MANIFEST_DDL)
         meta = files.select("file_id", "path", "modified_at")
         key = F.struct(F.col("modified_at"), F.col("file_id"))
         newest = meta.groupBy("path").agg(F.max_by(key, key).alias("k")).select(
             "path", F.col("k.file_id").alias("file_id"),
             F.col("k.modified_at").alias("modified_at"))
+        current = self.manifest.current()
+        if current is None:
+            current = newest.limit(0)
         stored = current.select("path", F.struct("modified_at", "file_id").alias("old"))
         winners = (newest.join(stored, "path", "left")
                    .where(F.col("old").isNull() |
@@ -194,9 +197,9 @@ class SalesLineStore:
          .parquet(f"{self.root}/records/batch={batch_id}"))
 
         def build(old: DataFrame | None) -> DataFrame:
-            base = old if old is not None else self.spark.createDataFrame([], MANIFEST_DDL)
-            return (base.join(winners.select("path"), "path", "left_anti")
-                    .unionByName(winners))
+            if old is None:
+                return winners
+            return old.join(winners.select("path"), "path", "left_anti").unionByName(winners)
 
         return self.manifest.commit(batch_id, build, sort_key="path")
 

@@ -68,7 +68,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 _VERSION = re.compile(r"^v=(\d{9})-batch=(.+)$")
 
 
-def _safe_batch(batch_id) -> str:
+def safe_batch_id(batch_id) -> str:
+    """The batch id as text, checked to be safe inside a folder name."""
     text = str(batch_id)
     if not re.fullmatch(r"[A-Za-z0-9_.\-]+", text):
         raise ValueError(f"batch id must be letters, digits, '.', '_' or '-': {batch_id!r}")
@@ -99,7 +100,7 @@ class VersionedTable:
         return {batch for _, batch, _ in self._versions()}
 
     def has_batch(self, batch_id) -> bool:
-        return _safe_batch(batch_id) in self.committed_batches()
+        return safe_batch_id(batch_id) in self.committed_batches()
 
     def current_path(self) -> str | None:
         versions = self._versions()
@@ -120,7 +121,7 @@ class VersionedTable:
         Returns False when the batch was already applied. A half-written
         version of an interrupted run is overwritten, never read.
         """
-        batch = _safe_batch(batch_id)
+        batch = safe_batch_id(batch_id)
         versions = self._versions()
         if batch in {b for _, b, _ in versions}:
             return False
@@ -176,7 +177,7 @@ class KeyedTable:
 
         ``combine`` returns the complete new content of the touched buckets.
         """
-        batch_name = _safe_batch(batch_id)
+        batch_name = safe_batch_id(batch_id)
         if self.manifest.has_batch(batch_name):
             return False
         batch = batch.checkpoint(eager=True)
