@@ -16,7 +16,7 @@ LINE_DDL = ("OrderID bigint, ProductID bigint, UnitPrice double, Quantity bigint
 
 
 def order_totals_stream(spark: SparkSession, source: str, checkpoint: str, table_root: str,
-                        files_per_batch: int = 1, until_caught_up: bool = True,
+                        files_per_batch: int = 100, until_caught_up: bool = True,
                         schema=None
                         ) -> StreamingQuery:
     """Keep (OrderID, Total) in ``table_root`` current while line files land in ``source``.

@@ -13,7 +13,7 @@ FILE_DDL = ("file_id bigint, path string, format string, encoding string, "
 
 
 def sales_files_stream(spark: SparkSession, source: str, checkpoint: str, store_root: str,
-                       files_per_batch: int = 1, until_caught_up: bool = True,
+                       files_per_batch: int = 100, until_caught_up: bool = True,
                         schema=None
                        ) -> StreamingQuery:
     """Ingest each micro-batch of delivery rows into the SalesLineStore at ``store_root``.

@@ -15,7 +15,7 @@ REQUEST_DDL = "request_id bigint, text string, src string, dest string, requeste
 
 
 def outcomes_stream(spark: SparkSession, source: str, checkpoint: str,
-                    table_root: str, files_per_batch: int = 1, until_caught_up: bool = True,
+                    table_root: str, files_per_batch: int = 100, until_caught_up: bool = True,
                     schema=None) -> StreamingQuery:
     """Upsert per-request reply winners from reply files landing in ``source``.
 
@@ -35,7 +35,7 @@ def outcomes_stream(spark: SparkSession, source: str, checkpoint: str,
 
 
 def translation_stream(spark: SparkSession, languages: DataFrame, source: str, checkpoint: str,
-                       table_root: str, make_send, files_per_batch: int = 1,
+                       table_root: str, make_send, files_per_batch: int = 100,
                        until_caught_up: bool = True, schema=None) -> StreamingQuery:
     """Translate request files landing in ``source``; each outcome is written once.
 
