@@ -136,3 +136,12 @@ def test_group_apply_matches_order_totals_on_odd_rows(spark, odd):
     want = rows_of(order_totals(spark.read.parquet(f"{odd}/order_lines.parquet")))
     assert_close_rows(got, want, rel=1e-7)
     assert not any(isinstance(r[1], float) and math.isnan(r[1]) for r in got)
+
+
+def test_many_bands_match_inline_bands(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/order_lines.parquet")
+    bands = [(f"b{i}", float(i * 250), float(i * 250 + 900)) for i in range(-4, 60)]
+    bands += [("empty", 7.0, 3.0), ("point", 0.0, 0.0), ("all", -1e300, 1e300)]
+    inline = rows_of(plans.order_total_bands(lines, bands, max_inline_bands=1000))
+    through_intervals = rows_of(plans.order_total_bands(lines, bands, max_inline_bands=0))
+    assert_close_rows(through_intervals, inline, rel=1e-9)
