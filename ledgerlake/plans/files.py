@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -20,7 +21,6 @@ from ledgerlake.sources.xml_docs import find_elements, record_field
 from ledgerlake.tables import bounded_broadcast, spread_for_python
 
 INGEST_COLUMNS = ("file_id", "path", "record_no", *SALES_COLUMNS)
-MANIFEST_DDL = "path string, file_id bigint, modified_at timestamp"
 ACCEPTED_DDL = ("file_id bigint, path string, record_no bigint, OrderID bigint, ProductID bigint, "
                 "UnitPrice double, Quantity bigint, Discount double")
 
@@ -154,14 +154,16 @@ class SalesLineStore:
 
     Layout under ``root``:
 
-    * ``records/batch=<id>/outcome=accepted|rejected`` - every record parsed in a
-      batch, written once per batch (a re-run overwrites its own folder);
-    * ``manifest`` - a VersionedTable with the active delivery of each path.
+    * ``records/batch=<id>-attempt=<n>/outcome=accepted|rejected`` - every record
+      parsed in one attempt at a batch, each attempt in a folder of its own;
+    * ``manifest`` - a VersionedTable with the active delivery of each path and
+      the records folder of the attempt that committed it.
 
-    The current table is the accepted records whose file_id is active in the
-    manifest. A re-delivered path replaces its records by switching the
-    manifest entry; nothing already written is rewritten, so a batch costs
-    work in proportion to its own files.
+    The current table is the accepted records of the active deliveries, read
+    from the folders the manifest names. A re-delivered path replaces its
+    records by switching its manifest entry; nothing written is rewritten, so
+    a batch costs work in proportion to its own files, and an attempt that
+    never committed is never read.
     """
 
     def __init__(self, spark, root: str):
@@ -174,6 +176,7 @@ class SalesLineStore:
         batch_id = safe_batch_id(batch_id)
         if self.manifest.has_batch(batch_id):
             return False
+        records_dir = f"{self.root}/records/batch={batch_id}-attempt={uuid.uuid4().hex[:12]}"
         meta = files.select("file_id", "path", "modified_at")
         key = F.struct(F.col("modified_at"), F.col("file_id"))
         newest = meta.groupBy("path").agg(F.max_by(key, key).alias("k")).select(
@@ -186,15 +189,15 @@ class SalesLineStore:
         winners = (newest.join(stored, "path", "left")
                    .where(F.col("old").isNull() |
                           (F.struct("modified_at", "file_id") > F.col("old")))
-                   .select("path", "file_id", "modified_at")
+                   .select("path", "file_id", "modified_at",
+                           F.lit(records_dir).alias("records_dir"))
                    .checkpoint(eager=True))
         to_read = files.join(bounded_broadcast(winners.select("file_id")), "file_id", "left_semi")
         outcomes = sf.record_outcomes(to_read)
         (outcomes.select(*INGEST_COLUMNS, "kind", "reason", "bad_columns",
                          F.when(F.col("accepted"), F.lit("accepted"))
                          .otherwise(F.lit("rejected")).alias("outcome"))
-         .write.mode("overwrite").partitionBy("outcome")
-         .parquet(f"{self.root}/records/batch={batch_id}"))
+         .write.partitionBy("outcome").parquet(records_dir))
 
         def build(old: DataFrame | None) -> DataFrame:
             if old is None:
@@ -203,32 +206,30 @@ class SalesLineStore:
 
         return self.manifest.commit(batch_id, build, sort_key="path")
 
-    def _records(self, outcome: str) -> DataFrame | None:
-        """Records of committed batches only: a folder left by an interrupted batch
-        that was never committed is ignored."""
-        committed = self.manifest.committed_batches()
-        paths = [path for path in glob_paths(self.spark,
-                                             f"{self.root}/records/batch=*/outcome={outcome}")
-                 if path.rstrip("/").split("/")[-2][len("batch="):] in committed]
+    def _records(self, outcome: str) -> tuple[DataFrame | None, DataFrame | None]:
+        """(records of the active deliveries' folders, active file ids)."""
+        active = self.manifest.current()
+        if active is None:
+            return None, None
+        folders = [r[0] for r in active.select("records_dir").distinct().collect()]
+        paths = [p for folder in folders
+                 for p in glob_paths(self.spark, f"{folder}/outcome={outcome}")]
         if not paths:
-            return None
-        return self.spark.read.parquet(*paths)
+            return None, None
+        return self.spark.read.parquet(*paths), active.select("file_id")
 
     def accepted(self) -> DataFrame:
         """The current sales line table (latest delivery of each path)."""
-        records = self._records("accepted")
+        records, active = self._records("accepted")
         if records is None:
             return self.spark.createDataFrame([], ACCEPTED_DDL)
-        active = self.manifest.current(MANIFEST_DDL).select("file_id")
         return records.join(active, "file_id", "left_semi").select(*INGEST_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """Rejected records and unreadable files of the active deliveries, with reasons."""
-        records = self._records("rejected")
+        records, active = self._records("rejected")
         if records is None:
             return self.spark.createDataFrame(
                 [], "file_id bigint, path string, record_no bigint, reason string")
-        active = self.manifest.current(MANIFEST_DDL).select("file_id")
         return (records.join(active, "file_id", "left_semi")
                 .select("file_id", "path", "record_no", "reason"))
-

@@ -244,7 +244,7 @@ def split_quarantine(lines: DataFrame, root: str) -> DataFrame:
     """
     tagged = with_quarantine_reason(lines).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected")))
-    tagged.write.mode("overwrite").partitionBy("outcome").parquet(root)
+    tagged.write.partitionBy("outcome").parquet(root)
     spark = lines.sparkSession
     parts = [spark.read.parquet(f"{root}/outcome={name}") for name in ("valid", "rejected")
              if path_exists(spark, f"{root}/outcome={name}")]

@@ -66,7 +66,7 @@ def write_listing(products: DataFrame, path: str) -> DataFrame:
     reading the part files in name order gives the lines in seq order.
     """
     lines = listing_lines(products)
-    lines.orderBy("seq").select("line").write.mode("overwrite").text(path)
+    lines.orderBy("seq").select("line").write.text(path)
     return lines
 
 

@@ -108,7 +108,7 @@ def check_requests(requests: DataFrame, languages: DataFrame) -> DataFrame:
 def split_checked_requests(requests: DataFrame, languages: DataFrame, root: str) -> DataFrame:
     """Write sendable requests to ``root/status=ok`` and the rest to their own status folders."""
     checked = check_requests(requests, languages)
-    checked.write.mode("overwrite").partitionBy("status").parquet(root)
+    checked.write.partitionBy("status").parquet(root)
     return (checked.sparkSession.read.parquet(root)
             .select("request_id", "src", "dest", "status"))
 

@@ -18,8 +18,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Dynamic overwrite lets a retried batch replace only its own partitions.
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Streaming aggregations keep per-key state on local disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

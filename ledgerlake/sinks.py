@@ -1,4 +1,8 @@
-"""Writing result tables, and a small commit log for tables merged batch by batch.
+"""Writing result tables, and small commit logs for tables merged batch by batch.
+
+Nothing here deletes or overwrites: every write goes to a new folder (a
+result path must not exist yet; a batch attempt gets a folder of its own),
+and a commit only points readers at the folder that succeeded.
 
 Spark without a table format has no MERGE. ``VersionedTable`` gives the two
 guarantees the upsert jobs need on any Hadoop-compatible file system:
@@ -16,6 +20,7 @@ versions are left for the caller's retention policy.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,14 +29,16 @@ from pyspark.sql import functions as F
 
 def write_table(df: DataFrame, path: str, sort_key: str | list[str] | None = None,
                 partition_by: str | list[str] | None = None) -> DataFrame:
-    """Overwrite ``path`` with ``df`` as Parquet and return the stored table.
+    """Write ``df`` as Parquet to the new folder ``path`` and return the stored table.
+
+    Fails if ``path`` already exists, so an existing table is never replaced.
 
     ``sort_key`` sorts rows within each output file so Parquet min/max
     statistics let later point lookups skip row groups; it adds no shuffle.
     """
     if sort_key:
         df = df.sortWithinPartitions(*([sort_key] if isinstance(sort_key, str) else sort_key))
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str)
                                       else partition_by))
@@ -65,7 +72,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-_VERSION = re.compile(r"^v=(\d{9})-batch=(.+)$")
+_VERSION = re.compile(r"^v=(\d{9})-batch=([A-Za-z0-9_.\-]+)-attempt=([0-9a-f]+)$")
 
 
 def safe_batch_id(batch_id) -> str:
@@ -118,8 +125,9 @@ class VersionedTable:
                sort_key: str | list[str] | None = None) -> bool:
         """Write ``build(current)`` as the next version unless ``batch_id`` is committed.
 
-        Returns False when the batch was already applied. A half-written
-        version of an interrupted run is overwritten, never read.
+        Returns False when the batch was already applied. Each attempt writes
+        its own folder; one left half-written by an interrupted run has no
+        success marker and is never read.
         """
         batch = safe_batch_id(batch_id)
         versions = self._versions()
@@ -127,7 +135,8 @@ class VersionedTable:
             return False
         number = versions[-1][0] + 1 if versions else 1
         current = self.spark.read.parquet(f"{self.root}/{versions[-1][2]}") if versions else None
-        write_table(build(current), f"{self.root}/v={number:09d}-batch={batch}", sort_key)
+        folder = f"v={number:09d}-batch={batch}-attempt={uuid.uuid4().hex[:12]}"
+        write_table(build(current), f"{self.root}/{folder}", sort_key)
         return True
 
 
@@ -187,9 +196,9 @@ class KeyedTable:
         old_paths = [entries[b] for b in touched if b in entries]
         old = (self.spark.read.schema(self.schema).parquet(*old_paths) if old_paths else None)
         merged = combine(old, batch).withColumn("__bucket", self._bucket())
-        out = f"{self.root}/data/batch={batch_name}"
+        out = f"{self.root}/data/batch={batch_name}-attempt={uuid.uuid4().hex[:12]}"
         (merged.repartition("__bucket").sortWithinPartitions(self.key)
-         .write.mode("overwrite").partitionBy("__bucket").parquet(out))
+         .write.partitionBy("__bucket").parquet(out))
         present = set(list_children(self.spark, out))
         written = {b: f"{out}/__bucket={b}" for b in touched if f"__bucket={b}" in present}
         rows = [(b, p) for b, p in entries.items() if b not in touched] + sorted(written.items())
