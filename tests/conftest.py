@@ -47,10 +47,8 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    path = os.path.join(data_dir(), "odd")
-    if not os.path.isdir(path):
-        path = os.path.join(os.path.dirname(data_dir().rstrip("/")), "odd")
-    return path
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_dir(), "odd")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
