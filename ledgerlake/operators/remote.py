@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import time
 import urllib.request
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -17,7 +18,8 @@ Send = Callable[[str], str]
 
 def call_per_row(df: DataFrame, body_col: str, make_send: Callable[[], Send],
                  max_in_flight: int = 4, response_col: str = "response",
-                 error_col: str = "call_error") -> DataFrame:
+                 error_col: str = "call_error", retries: int = 0,
+                 backoff_seconds: float = 0.5) -> DataFrame:
     """Send ``body_col`` of every row through ``make_send()`` and add the reply or the failure.
 
     ``make_send`` runs once per task on the executor, so connections and
@@ -25,8 +27,10 @@ def call_per_row(df: DataFrame, body_col: str, make_send: Callable[[], Send],
     raises is captured as text in ``error_col``; a null body makes no call.
     Calls run ``max_in_flight`` at a time within a task; total concurrency is
     that times the number of tasks, so callers size partitions to the
-    service's limits. Task retries repeat calls: write results once, keyed by
-    the request, and skip keys already written.
+    service's limits. A failed call is tried again up to ``retries`` times,
+    waiting ``backoff_seconds`` doubled after each failure; the error kept is
+    the last one. Task retries repeat calls: write results once, keyed by the
+    request, and skip keys already written.
     """
     schema = StructType(df.schema.fields + [StructField(response_col, StringType()),
                                             StructField(error_col, StringType())])
@@ -37,10 +41,15 @@ def call_per_row(df: DataFrame, body_col: str, make_send: Callable[[], Send],
         def one(body):
             if body is None:
                 return None, None
-            try:
-                return send(body), None
-            except Exception as exc:
-                return None, f"{type(exc).__name__}: {exc}"
+            error = None
+            for attempt in range(retries + 1):
+                if attempt:
+                    time.sleep(backoff_seconds * 2 ** (attempt - 1))
+                try:
+                    return send(body), None
+                except Exception as exc:
+                    error = f"{type(exc).__name__}: {exc}"
+            return None, error
 
         with ThreadPoolExecutor(max_workers=max(1, max_in_flight)) as pool:
             for pdf in batches:

@@ -223,19 +223,19 @@ TRANSLATED_DDL = ("request_id bigint, src string, dest string, status string, "
 
 
 def translate(requests: DataFrame, languages: DataFrame, make_send, model: str = DEFAULT_MODEL,
-              max_in_flight: int = 4) -> DataFrame:
+              max_in_flight: int = 4, retries: int = 0) -> DataFrame:
     """Translate every request through a caller-supplied service, capturing failures per row.
 
     Requests are checked first; only distinct sendable (text, src, dest)
     groups are sent, so a repeated request costs one call, and each outcome
     is joined back to all of its requests. Unsendable requests get their
-    status as the error and no call. Output: request_id, src, dest, status,
-    translation, error.
+    status as the error and no call. A failed call is retried ``retries``
+    times. Output: request_id, src, dest, status, translation, error.
     """
     checked = check_requests(requests, languages)
     groups = (checked.where(F.col("status") == "ok").select("text", "src", "dest").distinct()
               .withColumn("body", request_body(model=model)))
-    replies = call_per_row(groups, "body", make_send, max_in_flight)
+    replies = call_per_row(groups, "body", make_send, max_in_flight, retries=retries)
     results = replies.select("text", "src", "dest",
                              reply_content("response").alias("translation"),
                              reply_problem("response", "call_error").alias("error"))

@@ -119,3 +119,24 @@ def test_keyed_table_rewrites_only_touched_buckets(spark, tmp_path):
     after = dict(table._entries())
     assert after[0] == before[0] and after[1] != before[1]
     assert sorted(rows_of(table.current())) == [(1, 1.0), (15, 4.0), (16, 3.0)]
+
+
+def test_call_per_row_retries_then_gives_up(spark):
+    from ledgerlake.operators.remote import call_per_row
+
+    def make_send():
+        seen: dict = {}
+
+        def send(body):
+            # Made-up flaky service for the test: fails twice per body, then answers.
+            seen[body] = seen.get(body, 0) + 1
+            if seen[body] <= 2:
+                raise TimeoutError(f"try {seen[body]}")
+            return "ok"
+        return send
+
+    df = spark.createDataFrame([(1, "a")], "id bigint, body string").coalesce(1)
+    ok = call_per_row(df, "body", make_send, retries=2, backoff_seconds=0.01).collect()[0]
+    assert (ok.response, ok.call_error) == ("ok", None)
+    failed = call_per_row(df, "body", make_send, retries=1, backoff_seconds=0.01).collect()[0]
+    assert (failed.response, failed.call_error) == (None, "TimeoutError: try 2")
