@@ -6,7 +6,7 @@ import sqlite3
 
 import pytest
 
-from conftest import rows_of
+from support import rows_of
 from ledgerlake.plans import store
 from ledgerlake.sources.sqlite import read_sqlite_table
 

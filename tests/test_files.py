@@ -5,7 +5,6 @@ from __future__ import annotations
 import csv
 import io
 import json
-import math
 import os
 import re
 import xml.etree.ElementTree as ET
@@ -15,7 +14,7 @@ from datetime import datetime
 import duckdb
 import pytest
 
-from conftest import assert_close_rows, rows_of
+from support import assert_close_rows, rows_of
 from ledgerlake import jobs
 from ledgerlake.plans import files as file_plans
 from ledgerlake.sources import sales_files as sf
@@ -213,8 +212,7 @@ def test_file_revenue_jobs_match_brute_force(spark, folder, files):
     want = sorted(((o, t) for o, t in totals.items() if 5000 <= t <= 10000),
                   key=lambda r: (r[1], r[0]))
     got = rows_of(jobs.file_orders_in_range(spark, folder))
-    assert [r[0] for r in got] == [r[0] for r in want] or \
-        assert_close_rows(got, [(o, round(t, 6)) for o, t in want])
+    assert_close_rows(got, [(o, round(t, 6)) for o, t in want], ordered=True)
     top = sorted(products.items(), key=lambda r: (-r[1], r[0]))[:3]
     assert [r[0] for r in rows_of(jobs.file_top_products(spark, folder))] == [p for p, _ in top]
 
@@ -342,4 +340,3 @@ def test_workbook_layouts(spark):
                                                     (1, 3, 12, None, None, None, None)]
     summary = {r[0]: r[5:] for r in rows_of(sf.file_summary(files))}
     assert summary == {1: (True, 1, 1), 2: (False, 0, 0)}
-    assert not math.isnan(0.0)

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from support import rows_of
 from ledgerlake.operators.ranking import range_filter, row_at, with_position
 from ledgerlake.plans import files as file_plans
 from ledgerlake.plans.products import append_records, set_where

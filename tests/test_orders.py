@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from conftest import assert_close_rows, duck, duck_rows, rows_of
+from support import assert_close_rows, duck, duck_rows, rows_of
 from ledgerlake import jobs
 from ledgerlake.operators.aggregates import order_totals
 from ledgerlake.plans import orders as plans

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from conftest import assert_close_rows, rows_of
+from support import assert_close_rows, rows_of
 from ledgerlake.operators.aggregates import order_totals
 from ledgerlake.plans.files import SalesLineStore
 from ledgerlake.streaming.order_totals import order_totals_stream, stored_totals

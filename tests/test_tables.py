@@ -7,7 +7,7 @@ import math
 
 import pytest
 
-from conftest import assert_close_rows, duck, duck_rows, rows_of
+from support import assert_close_rows, duck, duck_rows, rows_of
 from ledgerlake import jobs
 from ledgerlake.plans import equations, grid, products, store, translation
 
