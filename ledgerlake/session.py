@@ -24,6 +24,8 @@ RECOMMENDED_CONF = {
     # Python stages get Arrow batches of at most this many bytes: a batch of
     # raw sales files holds whole file contents, so bound bytes, not rows.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
+    # Lets Python data sources (the SQLite reader) filter rows at the source.
+    "spark.sql.python.filterPushdown.enabled": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -72,3 +72,14 @@ def test_customer_ranking_edges(spark):
     assert rows_of(store.top_customers(customers, invoices, 2)) == ranked[:2]
     assert rows_of(store.top_customers(customers, invoices, 0)) == []
     assert len(rows_of(store.top_customers(customers, invoices, -1))) == 4
+
+
+def test_sqlite_filters_reach_the_database(spark, tmp_path):
+    path = str(tmp_path / "f.sqlite")
+    _database(path, ["CREATE TABLE t (id INTEGER, name TEXT)",
+                     "INSERT INTO t VALUES (1, 'a'), (2, 'b'), (3, NULL), (4, 'd')"])
+    t = read_sqlite_table(spark, path, "t")
+    assert sorted(rows_of(t.where("id >= 2 AND name IS NOT NULL"))) == [(2, "b"), (4, "d")]
+    assert sorted(rows_of(t.where("id IN (1, 3)"))) == [(1, "a"), (3, None)]
+    assert rows_of(t.where("name = 'b'")) == [(2, "b")]
+    assert rows_of(t.where("name IS NULL")) == [(3, None)]
