@@ -8,6 +8,8 @@ result is a stored table write it under a fresh folder below
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.plans import equations as equation_plans
@@ -160,7 +162,6 @@ def customer_spend_from_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_sql_query(spark: SparkSession, folder: str, since: str = "2021-01-01",
                     min_invoices: int = 10) -> DataFrame:
-    import datetime
     return store_plans.run_store_sql(
         spark, store_plans.COUNTRY_SPEND_SQL,
         {"invoices": _invoices(spark, folder), "customers": _customers(spark, folder)},
