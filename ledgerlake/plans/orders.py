@@ -323,7 +323,10 @@ def monthly_top_products(lines: DataFrame, k: int = 3) -> DataFrame:
     month, so months are ranked in parallel and none holds raw lines.
     """
     k = check_count(k, "k")
-    month = F.date_trunc("month", F.col("OrderDate"))
+    date = F.col("OrderDate")
+    # Built from year and month so the result does not depend on the session time zone.
+    month = F.make_timestamp_ntz(F.year(date), F.month(date), F.lit(1), F.lit(0), F.lit(0),
+                                 F.lit(0))
     per_month = (lines.where(F.col("OrderDate").isNotNull())
                  .groupBy(month.alias("month"), "ProductID")
                  .agg(F.coalesce(F.sum(line_total()), F.lit(0.0)).alias("Total")))
