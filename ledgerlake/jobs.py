@@ -165,7 +165,7 @@ def store_sql_query(spark: SparkSession, folder: str, since: str = "2021-01-01",
     return store_plans.run_store_sql(
         spark, store_plans.COUNTRY_SPEND_SQL,
         {"invoices": _invoices(spark, folder), "customers": _customers(spark, folder)},
-        {"since": datetime.datetime.fromisoformat(since), "min_invoices": min_invoices})
+        {"since": datetime.date.fromisoformat(since).isoformat(), "min_invoices": min_invoices})
 
 
 # --- translation ------------------------------------------------------------------------

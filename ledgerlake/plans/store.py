@@ -50,7 +50,7 @@ SELECT i.BillingCountry AS country,
        SUM(i.Total) AS spend
 FROM {invoices} i
 JOIN {customers} c ON c.CustomerId = i.CustomerId
-WHERE i.InvoiceDate >= :since
+WHERE i.InvoiceDate >= CAST(:since AS TIMESTAMP_NTZ)
 GROUP BY i.BillingCountry
 HAVING COUNT(*) >= :min_invoices
 ORDER BY spend DESC NULLS LAST, country
