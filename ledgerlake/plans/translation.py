@@ -83,7 +83,7 @@ def reply_contents(replies: DataFrame) -> DataFrame:
 
 
 def check_requests(requests: DataFrame, languages: DataFrame) -> DataFrame:
-    """(request_id, src, dest, status) with codes normalised and unsendable requests marked.
+    """(request_id, src, dest, status, text) with codes normalised and unsendable ones marked.
 
     status is the first of 'no_text', 'bad_src', 'bad_dest' that applies, else 'ok'.
     The offered languages are a short list checked by count before broadcast.
