@@ -8,27 +8,33 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.tables import spread_for_python
+
 
 def reduce_groups(df: DataFrame, key: str, partial: Callable[[pd.DataFrame], object],
                   combine: Callable[[pd.Series], object], value_type: str = "double",
-                  value_name: str = "value") -> DataFrame:
+                  value_name: str = "value", columns: list[str] | None = None) -> DataFrame:
     """Reduce each group of ``df`` by ``key`` to one value, in two bounded phases.
 
     ``partial`` maps a slice of one group's rows to a value; ``combine`` maps the
     series of partial values of a group to its final value. Together they must
     equal applying the reduction to the whole group (as sum/sum, min/min or
-    (sum, count) pairs do).
+    (sum, count) pairs do). ``columns`` names the columns ``partial`` reads
+    (default all); only those are shipped to Python.
 
     A plain ``groupBy().applyInPandas`` would hold each whole group in one task,
-    so a key carrying a third of all rows would exhaust that task's memory.
-    Here each Arrow batch is pre-reduced where it is read (``mapInPandas``), and
-    only one partial value per (batch, key) crosses the shuffle. Rows with a
-    null key belong to no group and are dropped.
+    so a key carrying a third of all rows would exhaust that task's memory, and
+    it calls Python once per group. Here each Arrow batch is pre-reduced where
+    it is read (``mapInPandas``), so only one partial value per (batch, key)
+    crosses the shuffle. The partials are then hash-partitioned and sorted by
+    key, and a second ``mapInPandas`` combines the contiguous runs of each key
+    batch by batch, carrying the last key of a batch over to the next. Rows with
+    a null key belong to no group and are dropped.
     """
-    df = df.where(F.col(key).isNotNull())
+    columns = [c for c in (columns or df.columns) if c != key]
+    df = df.where(F.col(key).isNotNull()).select(key, *columns)
     key_type = df.schema[key].dataType.simpleString()
     schema = f"`{key}` {key_type}, `{value_name}` {value_type}"
-    columns = [c for c in df.columns if c != key]
 
     def reduce_batches(batches):
         for pdf in batches:
@@ -37,8 +43,25 @@ def reduce_groups(df: DataFrame, key: str, partial: Callable[[pd.DataFrame], obj
             reduced = pdf.groupby(key, sort=False)[columns].apply(partial)
             yield pd.DataFrame({key: reduced.index.to_numpy(), value_name: reduced.to_numpy()})
 
-    def combine_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({key: [pdf[key].iloc[0]], value_name: [combine(pdf[value_name])]})
+    def combine_runs(pdf: pd.DataFrame) -> pd.DataFrame:
+        combined = pdf.groupby(key, sort=False)[value_name].agg(combine)
+        return pd.DataFrame({key: combined.index.to_numpy(), value_name: combined.to_numpy()})
+
+    def combine_sorted(batches):
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            last = pdf[key].iloc[-1]
+            tail = pdf[key] == last
+            carry = pdf[tail]
+            if not tail.all():
+                yield combine_runs(pdf[~tail])
+        if carry is not None and not carry.empty:
+            yield combine_runs(carry)
 
-    partials = df.mapInPandas(reduce_batches, schema)
-    return partials.groupBy(key).applyInPandas(combine_group, schema)
+    partials = spread_for_python(df).mapInPandas(reduce_batches, schema)
+    return (partials.repartition(key).sortWithinPartitions(key)
+            .mapInPandas(combine_sorted, schema))

@@ -12,6 +12,7 @@ import bisect
 import math
 from collections.abc import Callable, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
@@ -256,22 +257,25 @@ def split_quarantine(lines: DataFrame, root: str) -> DataFrame:
 
 def sum_line_totals(group: pd.DataFrame) -> float:
     """Sum of discounted line totals of a batch of one order's lines (NaN and null skipped)."""
-    price = group["UnitPrice"].astype("float64")
-    discount = group["Discount"].astype("float64")
-    quantity = group["Quantity"].astype("float64")
-    return float((price * quantity * (1.0 - discount)).sum(skipna=True))
+    price = group["UnitPrice"].to_numpy(dtype="float64", na_value=np.nan)
+    quantity = group["Quantity"].to_numpy(dtype="float64", na_value=np.nan)
+    discount = group["Discount"].to_numpy(dtype="float64", na_value=np.nan)
+    return float(np.nansum(price * quantity * (1.0 - discount)))
 
 
 def order_group_apply(lines: DataFrame,
                       partial: Callable[[pd.DataFrame], float] = sum_line_totals,
                       combine: Callable[[pd.Series], float] = lambda s: float(s.sum()),
-                      value_type: str = "double") -> DataFrame:
+                      value_type: str = "double",
+                      columns: Sequence[str] | None = ("UnitPrice", "Quantity", "Discount")
+                      ) -> DataFrame:
     """Reduce each order's lines to one value with caller-supplied functions.
 
     See :func:`ledgerlake.operators.grouped.reduce_groups`; the defaults give
     the order's discounted total.
     """
-    return reduce_groups(lines, "OrderID", partial, combine, value_type, value_name="value")
+    return reduce_groups(lines, "OrderID", partial, combine, value_type, value_name="value",
+                         columns=list(columns) if columns else None)
 
 
 def merge_order_totals(store, lines_batch: DataFrame, batch_id) -> bool:
