@@ -6,9 +6,12 @@ import csv
 import io
 from collections.abc import Iterator
 
-from ledgerlake.sources import SALES_COLUMNS
+from ledgerlake.sources import SALES_COLUMNS, Unreadable
 
 BOM = "﻿"
+# A quoted field may hold a whole file's worth of text (an unclosed quote runs to
+# the end), so the per-field limit is the largest one the csv module accepts.
+csv.field_size_limit(2**31 - 1)
 
 
 def decode_text(content: bytes) -> str:
@@ -32,7 +35,11 @@ def delimited_records(content: bytes, delimiter: str, wanted=(*SALES_COLUMNS, "P
     header = None
     positions: dict[str, int] = {}
     record_no = 0
-    for fields in reader:
+    try:
+        rows = list(reader)
+    except csv.Error as exc:
+        raise Unreadable(f"not delimited text: {exc}") from None
+    for fields in rows:
         if not fields:
             continue
         if header is None:

@@ -71,7 +71,9 @@ def tokenize_file(file_id: int, path: str, fmt: str, content: bytes) -> Iterator
     """Raw rows of one file, in the column order of RAW_SCHEMA.
 
     A file that turns out unreadable part-way yields no records at all, only
-    its 'unreadable' row, so a reader never sees half a file.
+    its 'unreadable' row, so a reader never sees half a file. Any other
+    failure of a format reader on one file is reported the same way, with the
+    error text, so one damaged file is quarantined instead of failing the job.
     """
     def row(record_no, kind, values, invalid, problem):
         return (file_id, path, fmt, record_no, kind, problem,
@@ -81,6 +83,8 @@ def tokenize_file(file_id: int, path: str, fmt: str, content: bytes) -> Iterator
         rows = [row(*record) for record in _records_of(fmt, content)]
     except Unreadable as exc:
         rows = [row(None, "unreadable", {}, (), str(exc))]
+    except Exception as exc:
+        rows = [row(None, "unreadable", {}, (), f"reader failed: {type(exc).__name__}: {exc}")]
     yield from rows
 
 

@@ -59,7 +59,11 @@ def _column_index(letters: str) -> int:
 
 
 def _cell(cell: ET.Element, shared: list[str]) -> tuple[str, str | None]:
-    """(kind, text) of one cell: kind is 'text', 'number' or 'other'."""
+    """(kind, text) of one cell: 'text' for shared and inline strings, else 'number'.
+
+    Any other cell with a value (numbers, booleans, formula results, errors)
+    is read as a number; its text then either parses as one or is invalid.
+    """
     kind = cell.get("t", "n")
     value = cell.find(f"{MAIN}v")
     if kind == "inlineStr":
@@ -71,11 +75,7 @@ def _cell(cell: ET.Element, shared: list[str]) -> tuple[str, str | None]:
     if kind == "s":
         index = int(value.text)
         return "text", shared[index] if 0 <= index < len(shared) else None
-    if kind == "str":
-        return "text", value.text
-    if kind == "n":
-        return "number", value.text.strip()
-    return "other", value.text
+    return "number", value.text.strip()
 
 
 def first_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, tuple[str, str | None]]]]:
@@ -120,15 +120,13 @@ def _typed_text(kind: str, text: str | None, integer: bool) -> tuple[str | None,
     """(text to type, invalid) for one cell of a sales column."""
     if kind == "text":
         return text, False
-    if kind == "number":
-        if not integer or _INT_TEXT.match(text):
-            return text, False
-        try:
-            number = float(text)
-        except ValueError:
-            return None, True
-        return (str(int(number)), False) if number.is_integer() else (None, True)
-    return None, True
+    if not integer or _INT_TEXT.match(text):
+        return text, False
+    try:
+        number = float(text)
+    except ValueError:
+        return None, True
+    return (str(int(number)), False) if number.is_integer() else (None, True)
 
 
 def workbook_records(content: bytes) -> Iterator[tuple[int, dict[str, str | None], list[str]]]:
@@ -136,8 +134,12 @@ def workbook_records(content: bytes) -> Iterator[tuple[int, dict[str, str | None
 
     Columns are located by header text in row 1; record_no = row number - 1.
     """
+    try:
+        rows = list(first_sheet_rows(content))
+    except (KeyError, ValueError, IndexError, ET.ParseError) as exc:
+        raise Unreadable(f"malformed worksheet: {exc}") from None
     header: dict[str, int] = {}
-    for row_number, cells in first_sheet_rows(content):
+    for row_number, cells in rows:
         if row_number == 1:
             for col, (_, text) in sorted(cells.items()):
                 if text is not None:

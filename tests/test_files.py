@@ -328,7 +328,7 @@ def test_workbook_layouts(spark):
     data = ('<row r="2"><c r="A2"><v>11</v></c><c r="C2"><v>2.5</v></c>'
             '<c r="D2" t="s"><v>4</v></c><c r="E2" t="inlineStr"><is><t>0.5</t></is></c></row>'
             '<row r="4"><c r="A4"><v>12.0</v></c><c r="B4"><v>1.5</v></c>'
-            '<c r="D4" t="b"><v>1</v></c></row>')
+            '<c r="D4" t="b"><v>1</v></c><c r="E4" t="e"><v>#N/A</v></c></row>')
     notes = '<row r="1"><c r="A1" t="inlineStr"><is><t>notes</t></is></c></row>'
     book = _workbook([("Notes", notes), ("Sales", header + data)], [1, 0],
                      ["OrderID", "ProductID", "Quantity", "Discount", "3"])
@@ -337,6 +337,6 @@ def test_workbook_layouts(spark):
          (2, "x.xlsx", "xlsx", datetime(2024, 1, 1), bytearray(b"not a zip"))],
         "file_id bigint, path string, format string, modified_at timestamp, content binary")
     assert rows_of(file_plans.xlsx_scan(files)) == [(1, 1, 11, None, 2.5, 3, 0.5),
-                                                    (1, 3, 12, None, None, None, None)]
+                                                    (1, 3, 12, None, None, 1, None)]
     summary = {r[0]: r[5:] for r in rows_of(sf.file_summary(files))}
     assert summary == {1: (True, 1, 1), 2: (False, 0, 0)}
