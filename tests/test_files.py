@@ -340,3 +340,28 @@ def test_workbook_layouts(spark):
                                                     (1, 3, 12, None, None, 1, None)]
     summary = {r[0]: r[5:] for r in rows_of(sf.file_summary(files))}
     assert summary == {1: (True, 1, 1), 2: (False, 0, 0)}
+
+
+def test_damaged_files_are_quarantined_not_fatal(spark):
+    # Made-up damaged inputs: a workbook whose string index is not a number, and a
+    # CSV whose unclosed quote runs to the end of the file.
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    pkg = "http://schemas.openxmlformats.org/package/2006/relationships"
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets>'
+                   '<sheet name="a" sheetId="1" r:id="x"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="{pkg}"><Relationship '
+                   f'Id="x" Type="{rel}/worksheet" Target="worksheets/s.xml"/></Relationships>')
+        z.writestr("xl/worksheets/s.xml", f'<worksheet xmlns="{main}"><sheetData><row r="1">'
+                   '<c r="A1" t="s"><v>abc</v></c></row></sheetData></worksheet>')
+    long_csv = b'OrderID,ProductName\n1,"' + b"x" * 300_000 + b"\n"
+    files = spark.createDataFrame(
+        [(1, "w.xlsx", "xlsx", datetime(2024, 1, 1), bytearray(buf.getvalue())),
+         (2, "l.csv", "csv", datetime(2024, 1, 1), bytearray(long_csv))],
+        "file_id bigint, path string, format string, modified_at timestamp, content binary")
+    summary = {r[0]: r[5:] for r in rows_of(sf.file_summary(files))}
+    assert summary == {1: (False, 0, 0), 2: (True, 1, 0)}
+    names = rows_of(file_plans.product_name_totals(files))
+    assert len(names) == 1 and len(names[0][0]) == 300_000
