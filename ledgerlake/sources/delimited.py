@@ -11,7 +11,7 @@ from ledgerlake.sources import SALES_COLUMNS, Unreadable
 BOM = "﻿"
 # A quoted field may hold a whole file's worth of text (an unclosed quote runs to
 # the end), so the per-field limit is the largest one the csv module accepts.
-csv.field_size_limit(2**31 - 1)
+FIELD_SIZE_LIMIT = 2**31 - 1
 
 
 def decode_text(content: bytes) -> str:
@@ -30,6 +30,8 @@ def delimited_records(content: bytes, delimiter: str, wanted=(*SALES_COLUMNS, "P
     absent column is None. A record whose field count differs from the
     header's is yielded with kept=False and no values, but still numbered.
     """
+    # Set here, not at import: executors receive this function, not the module.
+    csv.field_size_limit(FIELD_SIZE_LIMIT)
     reader = csv.reader(io.StringIO(decode_text(content), newline=""), delimiter=delimiter,
                         quotechar='"', doublequote=True, strict=False)
     header = None
