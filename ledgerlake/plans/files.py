@@ -206,6 +206,36 @@ class SalesLineStore:
 
         return self.manifest.commit(batch_id, build, sort_key="path")
 
+    def compact(self, batch_id) -> bool:
+        """Gather the records of all active deliveries into one new folder.
+
+        A long-running ingest leaves one records folder per batch, and readers
+        open every folder that still holds an active delivery. Compaction
+        rewrites the active records (accepted and rejected) into a single
+        folder and commits a manifest pointing there, once per ``batch_id``.
+        Earlier folders are left in place for the caller's retention policy.
+        """
+        batch_id = safe_batch_id(batch_id)
+        if self.manifest.has_batch(batch_id):
+            return False
+        active = self.manifest.current()
+        if active is None:
+            return False
+        folder = f"{self.root}/records/batch={batch_id}-attempt={uuid.uuid4().hex[:12]}"
+        parts = []
+        for outcome in ("accepted", "rejected"):
+            records, ids = self._records(outcome)
+            if records is not None:
+                parts.append(records.join(ids, "file_id", "left_semi")
+                             .withColumn("outcome", F.lit(outcome)))
+        if parts:
+            combined = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+            combined.write.partitionBy("outcome").parquet(folder)
+        else:
+            self.spark.createDataFrame([], "outcome string").write.parquet(folder)
+        moved = active.withColumn("records_dir", F.lit(folder))
+        return self.manifest.commit(batch_id, lambda _: moved, sort_key="path")
+
     def _records(self, outcome: str) -> tuple[DataFrame | None, DataFrame | None]:
         """(records of the active deliveries' folders, active file ids)."""
         active = self.manifest.current()

@@ -51,3 +51,26 @@ def test_sales_files_stream_keeps_the_latest_delivery(spark, tmp_path):
     got = sorted((r.file_id, r.record_no, r.OrderID, r.Quantity)
                  for r in SalesLineStore(spark, root).accepted().collect())
     assert got == [(1, 1, 1, 2), (1, 2, 2, 3), (2, 1, 5, None)]
+
+
+def test_compaction_keeps_the_table(spark, tmp_path):
+    root = str(tmp_path / "store")
+    store = SalesLineStore(spark, root)
+    day = datetime(2024, 3, 1)
+    # Made-up deliveries in three batches, one of them re-delivering a path.
+    batches = [
+        [(1, "a.csv", "csv", "utf-8", day, bytearray(b"OrderID\n1\n2\n"))],
+        [(2, "b.csv", "csv", "utf-8", day, bytearray(b"OrderID\n3\nx\n"))],
+        [(3, "a.csv", "csv", "utf-8", datetime(2024, 4, 1), bytearray(b"OrderID\n4\n"))],
+    ]
+    for i, rows in enumerate(batches):
+        assert store.ingest(spark.createDataFrame(rows, FILE_DDL), f"b{i}")
+    before = sorted(rows_of(store.accepted()))
+    rejected = sorted(rows_of(store.quarantine()))
+    assert store.compact("compact-1")
+    assert not store.compact("compact-1")
+    assert sorted(rows_of(store.accepted())) == before
+    assert sorted(rows_of(store.quarantine())) == rejected
+    folders = {r.records_dir for r in store.manifest.current().collect()}
+    assert len(folders) == 1
+    assert [r[2] for r in before] == [1, 1] and [r[3] for r in before] == [3, 4]
