@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import os
 import time
 import urllib.request
@@ -82,8 +81,3 @@ def http_sender(url: str, key_env: str = "TRANSLATION_API_KEY", timeout: float =
                 return reply.read().decode("utf-8")
         return send
     return make_send
-
-
-def json_reply(content: str) -> str:
-    """A reply body in the service's shape carrying ``content`` (for local stand-ins)."""
-    return json.dumps({"choices": [{"message": {"role": "assistant", "content": content}}]})
