@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.records import full_name
 from ledgerlake.functions.sales import line_total
 
 
@@ -52,9 +53,7 @@ def customer_invoice_totals(customers: DataFrame, invoices: DataFrame) -> DataFr
                     .groupBy("CustomerId")
                     .agg(F.count(F.lit(1)).alias("invoices"),
                          F.sum("Total").alias("TotalPurchase")))
-    names = customers.select(
-        "CustomerId",
-        F.concat(F.col("FirstName"), F.lit(" "), F.col("LastName")).alias("CustomerName"))
+    names = customers.select("CustomerId", full_name().alias("CustomerName"))
     return (per_customer.join(names, "CustomerId", "inner")
             .select("CustomerId", "CustomerName", "invoices",
                     F.col("TotalPurchase").cast("double").alias("TotalPurchase")))
