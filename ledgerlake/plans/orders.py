@@ -247,12 +247,10 @@ def split_quarantine(lines: DataFrame, root: str) -> DataFrame:
         "outcome", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected")))
     tagged.write.partitionBy("outcome").parquet(root)
     spark = lines.sparkSession
-    parts = [spark.read.parquet(f"{root}/outcome={name}") for name in ("valid", "rejected")
-             if path_exists(spark, f"{root}/outcome={name}")]
-    if not parts:
+    if not (path_exists(spark, f"{root}/outcome=valid")
+            or path_exists(spark, f"{root}/outcome=rejected")):
         return spark.createDataFrame([], with_quarantine_reason(lines).schema)
-    out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return out.select(*lines.columns, "reason")
+    return spark.read.schema(tagged.schema).parquet(root).select(*lines.columns, "reason")
 
 
 def sum_line_totals(group: pd.DataFrame) -> float:
