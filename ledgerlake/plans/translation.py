@@ -247,7 +247,8 @@ def translate(requests: DataFrame, languages: DataFrame, make_send, model: str =
 
 
 def translate_into(store: KeyedTable, requests: DataFrame, languages: DataFrame, make_send,
-                   batch_id, model: str = DEFAULT_MODEL, max_in_flight: int = 4) -> bool:
+                   batch_id, model: str = DEFAULT_MODEL, max_in_flight: int = 4,
+                   retries: int = 0) -> bool:
     """Translate a batch of requests and upsert the outcomes by request_id, once per batch.
 
     The outcomes are checkpointed in the same job that makes the calls, so the
@@ -262,10 +263,24 @@ def translate_into(store: KeyedTable, requests: DataFrame, languages: DataFrame,
             return fresh
         return old.join(fresh.select("request_id"), "request_id", "left_anti").unionByName(fresh)
 
-    return store.merge(batch_id, translate(requests, languages, make_send, model, max_in_flight),
-                       replace)
+    fresh = translate(requests, languages, make_send, model, max_in_flight, retries)
+    return store.merge(batch_id, fresh, replace)
 
 
 def translated_store(spark, root: str, width: int = 1 << 22) -> KeyedTable:
     """The stored translation outcomes at ``root``, bucketed by request_id."""
     return KeyedTable(spark, root, "request_id", TRANSLATED_DDL, width)
+
+
+def resend_queue(store: KeyedTable, requests: DataFrame, languages: DataFrame,
+                 queue: DataFrame, make_send, batch_id, model: str = DEFAULT_MODEL,
+                 max_in_flight: int = 4, retries: int = 0) -> bool:
+    """Send again only the requests listed in ``queue`` (a retry queue) and store the outcomes.
+
+    The queue is a short list of request ids next to the request table; the
+    semi-join keeps the full request rows of just those ids, and the outcome
+    write applies ``batch_id`` once, like any other translation batch.
+    """
+    queued = requests.join(queue.select("request_id").distinct(), "request_id", "left_semi")
+    return translate_into(store, queued, languages, make_send, batch_id, model, max_in_flight,
+                          retries)

@@ -163,3 +163,26 @@ def test_outcome_merge_is_split_independent_and_idempotent(spark, odd, tmp_path)
     assert translation.merge_replies(table, early_later, "b2")
     assert not translation.merge_replies(table, early_later, "b2")
     assert_close_rows(rows_of(translation.stored_outcomes(table, requests)), whole)
+
+
+def test_resend_queue_sends_only_queued_requests(spark, sf001, tmp_path):
+    requests = spark.read.parquet(f"{sf001}/translation_requests.parquet")
+    languages = spark.read.parquet(f"{sf001}/languages.parquet")
+    replies = spark.read.parquet(f"{sf001}/translation_replies.parquet")
+    queue = translation.retry_queue(requests, languages, replies)
+    queued = {r.request_id for r in queue.collect()}
+
+    def make_send():
+        def send(body):
+            # Made-up service reply for the test: echo the user text as the translation.
+            text = json.loads(body)["messages"][1]["content"]
+            return json.dumps({"choices": [{"message": {"content": "T:" + text}}]})
+        return send
+
+    store = translation.translated_store(spark, str(tmp_path / "out"), width=64)
+    assert translation.resend_queue(store, requests, languages, queue, make_send, "retry-1")
+    assert not translation.resend_queue(store, requests, languages, queue, make_send, "retry-1")
+    stored = store.current().collect()
+    assert {r.request_id for r in stored} == queued
+    assert all(r.status == "ok" and r.translation.startswith("T:") and r.error is None
+               for r in stored)
