@@ -63,13 +63,13 @@ def column_means(df: DataFrame, columns: Sequence[str] = GRID_VALUES) -> DataFra
 def fill_mean(df: DataFrame, columns: Sequence[str] = GRID_VALUES) -> DataFrame:
     """Replace missing values of ``columns`` by their column mean, as doubles.
 
-    The means are one row, so joining them to every row is a broadcast of a
-    single row. Columns with no values stay null; other columns are untouched.
+    The means are one aggregate row, computed in one pass and read back as
+    literals, so the fill itself is a plain projection with no join. Columns
+    with no values stay null; other columns are untouched.
     """
-    means = column_means(df, columns).select(*[F.col(c).alias(f"__mean_{c}") for c in columns])
-    filled = df.crossJoin(F.broadcast(means))
-    return filled.select(*[
-        F.coalesce(_value(df, c).cast("double"), F.col(f"__mean_{c}")).alias(c)
+    means = column_means(df, columns).first()
+    return df.select(*[
+        F.coalesce(_value(df, c).cast("double"), F.lit(means[c]).cast("double")).alias(c)
         if c in columns else F.col(c)
         for c in df.columns])
 

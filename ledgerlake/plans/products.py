@@ -75,12 +75,13 @@ def append_records(products: DataFrame, new: DataFrame, order: list) -> DataFram
 
     New rows get seq = max(seq) + 1, + 2, ... in ``order``; fields ``new``
     lacks are null. Numbering uses a range-partitioned sort, not a
-    single-task window, and the base seq is a one-row aggregate.
+    single-task window; the base seq is a one-row aggregate read back as a
+    literal.
     """
     numbered = with_position(new, order, "__rank")
-    base = products.agg(F.coalesce(F.max("seq"), F.lit(0)).alias("__base"))
-    with_seq = numbered.crossJoin(F.broadcast(base)).withColumn(
-        "seq", F.col("__base") + F.col("__rank")).drop("__base", "__rank")
+    base = products.agg(F.coalesce(F.max("seq"), F.lit(0)).alias("base")).first()["base"]
+    with_seq = numbered.withColumn("seq", F.lit(base).cast("bigint") + F.col("__rank")) \
+        .drop("__rank")
     typed = [F.col(c).cast(products.schema[c].dataType).alias(c) if c in with_seq.columns
              else F.lit(None).cast(products.schema[c].dataType).alias(c)
              for c in products.columns]
