@@ -32,50 +32,61 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def orders_in_range(spark: SparkSession, folder: str, lo: float = 5000.0, hi: float = 10000.0,
                     ascending: bool = True) -> DataFrame:
+    """Orders whose discounted total lies in [lo, hi], sorted by total then id."""
     return order_plans.orders_in_range(_lines(spark, folder), lo, hi, ascending)
 
 
 def order_ids_in_range(spark: SparkSession, folder: str, lo: float = 5000.0,
                        hi: float = 10000.0) -> DataFrame:
+    """Ids of the orders whose discounted total lies in [lo, hi], ascending."""
     return order_plans.order_ids_in_range(_lines(spark, folder), lo, hi)
 
 
 def top_products(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """The k products with the highest discounted revenue."""
     return order_plans.top_products(_lines(spark, folder), k)
 
 
 def approx_top_products(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """Top-k products by revenue in one scan of the lines."""
     return order_plans.approx_top_products(_lines(spark, folder), k)
 
 
 def order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Discounted total per order, written as a table keyed by OrderID."""
     return order_plans.order_totals_table(_lines(spark, folder),
                                           work_folder(spark, "order_totals"))
 
 
 def product_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and line count per product, written as a table keyed by ProductID."""
     return order_plans.product_totals_table(_lines(spark, folder),
                                             work_folder(spark, "product_totals"))
 
 
 def line_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sales line with its discounted line total."""
     return order_plans.line_totals(_lines(spark, folder))
 
 
 def order_total_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Order counts and sums for a set of closed total ranges."""
     return order_plans.order_total_bands(_lines(spark, folder))
 
 
 def order_lines_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales lines with exact repeats removed."""
     return order_plans.distinct_lines(_lines(spark, folder))
 
 
 def order_lines_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales lines split into valid and rejected tables, with a reason."""
     return order_plans.split_quarantine(_lines(spark, folder),
                                         work_folder(spark, "order_lines_quarantine"))
 
 
 def order_group_apply(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's lines reduced by a user function (default: its total)."""
     return order_plans.order_group_apply(_lines(spark, folder))
 
 
@@ -86,39 +97,47 @@ def _products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_sort_by_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Product records by price, highest first, with their position."""
     return product_plans.sort_by_price(_products(spark, folder))
 
 
 def product_listing_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Product records as tab-separated lines, written as text in seq order."""
     return product_plans.write_listing(_products(spark, folder),
                                        work_folder(spark, "product_listing_text"))
 
 
 def append_product_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Product table with a new record for every sold but unlisted product."""
     return product_plans.write_appended(_products(spark, folder), _lines(spark, folder),
                                         work_folder(spark, "append_product_records"))
 
 
 def update_product_field(spark: SparkSession, folder: str, target: int = 777,
                          new_name: str | None = "Renamed product") -> DataFrame:
+    """Product records with the name of every record of one id replaced."""
     return product_plans.update_name(_products(spark, folder), target, new_name)
 
 
 # --- numeric grid and equations ---------------------------------------------------
 
 def fill_mean_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Numeric grid with missing values replaced by column means."""
     return grid_plans.fill_mean(read_table(spark, folder, "number_grid"))
 
 
 def column_means_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean of every numeric grid column, missing values skipped."""
     return grid_plans.column_means(read_table(spark, folder, "number_grid"))
 
 
 def drop_empty_grid_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Numeric grid without the rows in which every value is missing."""
     return grid_plans.drop_all_missing(read_table(spark, folder, "number_grid"))
 
 
 def solve_linear_equations(spark: SparkSession, folder: str) -> DataFrame:
+    """Solution status and root of a*x + b = 0 for every row."""
     return equation_plans.solve_linear(read_table(spark, folder, "linear_equations"))
 
 
@@ -137,24 +156,29 @@ def _invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_customers(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """The n customers with the largest invoice total, with full names."""
     return store_plans.top_customers(_customers(spark, folder), _invoices(spark, folder), n)
 
 
 def customer_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoice count and total per customer, written as a table."""
     return store_plans.write_customer_totals(_customers(spark, folder), _invoices(spark, folder),
                                              work_folder(spark, "customer_totals"))
 
 
 def invoice_line_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """Up to n stored invoice lines."""
     return store_plans.preview(_invoice_lines(spark, folder), n)
 
 
 def invoice_total_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoices whose stored total is missing or differs from their lines."""
     return store_plans.reconcile_invoice_totals(_invoices(spark, folder),
                                                 _invoice_lines(spark, folder))
 
 
 def customer_spend_from_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer, spend recomputed from invoice lines."""
     return store_plans.customer_spend_from_lines(_customers(spark, folder),
                                                  _invoices(spark, folder),
                                                  _invoice_lines(spark, folder))
@@ -162,6 +186,7 @@ def customer_spend_from_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_sql_query(spark: SparkSession, folder: str, since: str = "2021-01-01",
                     min_invoices: int = 10) -> DataFrame:
+    """Spend per billing country since a date, through parameterised SQL."""
     return store_plans.run_store_sql(
         spark, store_plans.COUNTRY_SPEND_SQL,
         {"invoices": _invoices(spark, folder), "customers": _customers(spark, folder)},
@@ -183,31 +208,37 @@ def _languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def translation_request_bodies(spark: SparkSession, folder: str) -> DataFrame:
+    """The JSON body sent to the translation service for each request."""
     return translation_plans.request_bodies(_requests(spark, folder))
 
 
 def translation_reply_content(spark: SparkSession, folder: str) -> DataFrame:
+    """Translated text, or an explanation, from every logged reply."""
     return translation_plans.reply_contents(_replies(spark, folder))
 
 
 def translation_request_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests with normalised codes and a send status, split by status."""
     return translation_plans.split_checked_requests(
         _requests(spark, folder), _languages(spark, folder),
         work_folder(spark, "translation_request_check"))
 
 
 def distinct_translation_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Sendable requests collapsed to distinct text and language pairs."""
     return translation_plans.distinct_requests(_requests(spark, folder),
                                                _languages(spark, folder))
 
 
 def translation_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored outcome per request from its latest logged reply."""
     store = translation_plans.outcome_store(spark, work_folder(spark, "translation_outcomes"))
     translation_plans.merge_replies(store, _replies(spark, folder), "all-replies")
     return translation_plans.stored_outcomes(store, _requests(spark, folder))
 
 
 def translation_retry_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """Sendable requests without a translation yet, written as a queue."""
     return translation_plans.write_retry_queue(
         _requests(spark, folder), _languages(spark, folder), _replies(spark, folder),
         work_folder(spark, "translation_retry_queue"))
@@ -220,64 +251,79 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_sales_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed records of every CSV sales file."""
     return file_plans.csv_scan(_files(spark, folder))
 
 
 def csv_sales_scan_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of every CSV sales file with values kept as text."""
     return file_plans.csv_scan_text(_files(spark, folder))
 
 
 def tsv_sales_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed records of every tab-delimited sales file."""
     return file_plans.tsv_scan(_files(spark, folder))
 
 
 def json_sales_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed records of every JSON sales document, either layout."""
     return file_plans.json_scan(_files(spark, folder))
 
 
 def xml_sales_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed SalesItem records of every XML sales document."""
     return file_plans.xml_scan(_files(spark, folder))
 
 
 def xlsx_sales_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed records of the first worksheet of every XLSX workbook."""
     return file_plans.xlsx_scan(_files(spark, folder))
 
 
 def whole_file_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded text and length of every non-workbook sales file."""
     return file_plans.whole_file_text(_files(spark, folder))
 
 
 def xml_tag_search(spark: SparkSession, folder: str, tag: str = "UelSample") -> DataFrame:
+    """Every element with a given tag in the XML sales files, with its markup."""
     return file_plans.xml_tag_search(_files(spark, folder), tag)
 
 
 def xml_record_field(spark: SparkSession, folder: str, index: int = 1,
                      field: str = "OrderID") -> DataFrame:
+    """One field of the record at a given position in each XML sales file."""
     return file_plans.xml_record_field(_files(spark, folder), index, field)
 
 
 def sales_files_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted records of the latest delivery of each path, ingested and stored."""
     store = file_plans.SalesLineStore(spark, work_folder(spark, "sales_files_ingest"))
     store.ingest(_files(spark, folder), "all-files")
     return store.accepted()
 
 
 def sales_file_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file: size, latest flag, readability and record counts."""
     return file_summary(_files(spark, folder))
 
 
 def file_orders_in_range(spark: SparkSession, folder: str, lo: float = 5000.0,
                          hi: float = 10000.0, ascending: bool = True) -> DataFrame:
+    """Orders in a total range, computed from the received sales files."""
     return file_plans.file_orders_in_range(_files(spark, folder), lo, hi, ascending)
 
 
 def file_top_products(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """The k highest-revenue products, computed from the received sales files."""
     return file_plans.file_top_products(_files(spark, folder), k)
 
 
 def product_name_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and record count per product name in the received files."""
     return file_plans.product_name_totals(_files(spark, folder))
 
 
 def monthly_top_products(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """The k highest-revenue products of each calendar month."""
     return order_plans.monthly_top_products(_lines(spark, folder), k)
