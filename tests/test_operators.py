@@ -140,3 +140,20 @@ def test_call_per_row_retries_then_gives_up(spark):
     assert (ok.response, ok.call_error) == ("ok", None)
     failed = call_per_row(df, "body", make_send, retries=1, backoff_seconds=0.01).collect()[0]
     assert (failed.response, failed.call_error) == (None, "TimeoutError: try 2")
+
+
+def test_grouped_reduce_carries_keys_across_batches(spark):
+    from ledgerlake.operators.grouped import reduce_groups
+    rows = [(k, float(v)) for k in (1, 2, 3) for v in range(40)] + [(7, 1.0)] * 90
+    df = spark.createDataFrame(rows, "k bigint, v double").repartition(6)
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        got = dict(rows_of(reduce_groups(df, "k", lambda g: float(g["v"].sum()),
+                                         lambda s: float(s.sum()))))
+        counts = dict(rows_of(reduce_groups(df, "k", lambda g: float(len(g)),
+                                            lambda s: float(s.sum()))))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    assert got == {1: 780.0, 2: 780.0, 3: 780.0, 7: 90.0}
+    assert counts == {1: 40.0, 2: 40.0, 3: 40.0, 7: 90.0}
