@@ -365,3 +365,16 @@ def test_damaged_files_are_quarantined_not_fatal(spark):
     assert summary == {1: (False, 0, 0), 2: (True, 1, 0)}
     names = rows_of(file_plans.product_name_totals(files))
     assert len(names) == 1 and len(names[0][0]) == 300_000
+
+
+def test_tokenizer_output_is_chunked_without_losing_rows():
+    import pyarrow as pa
+    content = ("OrderID,Quantity\n" + "".join(f"{i},{i % 5}\n" for i in range(25))).encode()
+    batch = pa.RecordBatch.from_pydict({
+        "file_id": pa.array([1, 2], pa.int64()), "path": ["a.csv", "b.json"],
+        "format": ["csv", "json"], "content": pa.array([content, b"[{}"], pa.binary())})
+    out = list(sf._tokenize_batches(iter([batch]), rows_per_batch=4))
+    assert all(b.num_rows <= 4 for b in out) and len(out) >= 7
+    rows = pa.Table.from_batches(out).to_pylist()
+    assert [r["record_no"] for r in rows if r["file_id"] == 1] == list(range(1, 26))
+    assert [r["kind"] for r in rows if r["file_id"] == 2] == ["unreadable"]
