@@ -236,6 +236,22 @@ class SalesLineStore:
         moved = active.withColumn("records_dir", F.lit(folder))
         return self.manifest.commit(batch_id, lambda _: moved, sort_key="path")
 
+    def superseded_paths(self) -> list[str]:
+        """Records folders no active delivery points to, plus superseded manifests.
+
+        These are safe for an external retention job to remove; the library
+        itself never deletes them.
+        """
+        def name(path: str) -> str:
+            return path.rstrip("/").split("/")[-1]
+
+        active = self.manifest.current()
+        current = set() if active is None else {
+            name(r[0]) for r in active.select("records_dir").distinct().collect()}
+        folders = glob_paths(self.spark, f"{self.root}/records/batch=*")
+        return sorted(p for p in folders if name(p) not in current) + \
+            self.manifest.superseded_paths()
+
     def _records(self, outcome: str) -> tuple[DataFrame | None, DataFrame | None]:
         """(records of the active deliveries' folders, active file ids)."""
         active = self.manifest.current()

@@ -121,6 +121,13 @@ class VersionedTable:
             return self.spark.createDataFrame([], empty_schema)
         return self.spark.read.parquet(path)
 
+    def superseded_paths(self) -> list[str]:
+        """Complete versions older than the current one, for an external retention job.
+
+        The library itself never deletes them.
+        """
+        return [f"{self.root}/{name}" for _, _, name in self._versions()[:-1]]
+
     def commit(self, batch_id, build: Callable[[DataFrame | None], DataFrame],
                sort_key: str | list[str] | None = None) -> bool:
         """Write ``build(current)`` as the next version unless ``batch_id`` is committed.
@@ -180,6 +187,20 @@ class KeyedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def superseded_paths(self) -> list[str]:
+        """Bucket folders no current bucket points to, plus superseded manifests.
+
+        These are safe for an external retention job to remove; the library
+        itself never deletes them.
+        """
+        def tail(path: str) -> str:
+            return "/".join(path.rstrip("/").split("/")[-2:])
+
+        current = {tail(path) for _, path in self._entries()}
+        stale = glob_paths(self.spark, f"{self.root}/data/*/__bucket=*")
+        return sorted(p for p in stale if tail(p) not in current) + \
+            self.manifest.superseded_paths()
+
     def merge(self, batch_id, batch: DataFrame,
               combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> bool:
         """Apply ``combine(old rows of the touched buckets, batch)`` once per ``batch_id``.

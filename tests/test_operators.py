@@ -119,6 +119,9 @@ def test_keyed_table_rewrites_only_touched_buckets(spark, tmp_path):
     after = dict(table._entries())
     assert after[0] == before[0] and after[1] != before[1]
     assert sorted(rows_of(table.current())) == [(1, 1.0), (15, 4.0), (16, 3.0)]
+    stale = table.superseded_paths()
+    assert [p.split("/")[-1] for p in stale if "/data/" in p] == ["__bucket=1"]
+    assert "batch=b1-" in [p for p in stale if "/data/" in p][0]
 
 
 def test_call_per_row_retries_then_gives_up(spark):

@@ -74,3 +74,19 @@ def test_compaction_keeps_the_table(spark, tmp_path):
     folders = {r.records_dir for r in store.manifest.current().collect()}
     assert len(folders) == 1
     assert [r[2] for r in before] == [1, 1] and [r[3] for r in before] == [3, 4]
+
+
+def test_superseded_folders_are_listed_not_removed(spark, tmp_path):
+    import os
+    root = str(tmp_path / "store")
+    store = SalesLineStore(spark, root)
+    for i in range(2):
+        rows = [(i + 1, "a.csv", "csv", "utf-8", datetime(2024, 3, 1 + i),
+                 bytearray(b"OrderID\n1\n"))]
+        store.ingest(spark.createDataFrame(rows, FILE_DDL), f"b{i}")
+    stale = store.superseded_paths()
+    records = [p for p in stale if "/records/" in p]
+    assert len(records) == 1 and "batch=b0-" in records[0]
+    assert any("/manifest/" in p for p in stale)
+    assert all(os.path.exists(p.removeprefix("file:")) for p in stale)
+    assert [r.file_id for r in store.accepted().collect()] == [2]
