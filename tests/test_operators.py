@@ -160,3 +160,16 @@ def test_grouped_reduce_carries_keys_across_batches(spark):
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
     assert got == {1: 780.0, 2: 780.0, 3: 780.0, 7: 90.0}
     assert counts == {1: 40.0, 2: 40.0, 3: 40.0, 7: 90.0}
+
+
+def test_folder_reader_maps_extensions_and_byte_order_marks(spark, tmp_path):
+    # Made-up delivery files: a BOM-prefixed CSV, a .txt tab file, and a file to skip.
+    (tmp_path / "a.CSV").write_bytes("﻿OrderID\n1\n".encode("utf-8"))
+    (tmp_path / "b.txt").write_bytes(b"OrderID\tQuantity\n2\t3\n")
+    (tmp_path / "notes.md").write_bytes(b"# not sales data\n")
+    files = sales_files_from_folder(spark, str(tmp_path))
+    got = {os.path.basename(r.path): (r.format, r.encoding) for r in files.collect()}
+    assert got == {"a.CSV": ("csv", "utf-8-sig"), "b.txt": ("tsv", "utf-8")}
+    ids = [r.file_id for r in files.collect()]
+    assert len(set(ids)) == 2
+    assert rows_of(file_plans.tsv_scan(files).drop("file_id")) == [(1, 2, None, None, 3, None)]
