@@ -155,9 +155,12 @@ def without_shared_passages(docs: DataFrame, min_words: int = 50, key: str = "do
         base.where("id IS NOT NULL").select("id", "digest", "text").mapInArrow(
             _runs(min_words), f"id {id_type}, digest long, start int, count int, seed long, run long"),
         work_folder(spark, "passage-runs"))
-    shared = runs.groupBy("seed").agg(
-        F.min("id").alias("first"), F.max("id").alias("last"),
-        (F.min("run") == F.max("run")).alias("alike")).where("first < last").drop("last")
+    # Aggregates are stored before they are joined, so the join can split a frequent key.
+    shared = write_table(
+        runs.groupBy("seed").agg(
+            F.min("id").alias("first"), F.max("id").alias("last"),
+            (F.min("run") == F.max("run")).alias("alike")).where("first < last").drop("last"),
+        work_folder(spark, "shared-seeds"))
     met = write_table(runs.join(shared, "seed"), work_folder(spark, "passage-seeds"))
 
     agreed = met.where("alike AND id > first").select(
@@ -174,9 +177,12 @@ def without_shared_passages(docs: DataFrame, min_words: int = 50, key: str = "do
         .select("id", "text", "runs").mapInArrow(
             _stretches(min_words), f"id {id_type}, seed long, run long, step int, stretch long"),
         work_folder(spark, "passage-stretches"))
-    earliest = stretches.groupBy("seed", "stretch").agg(F.min("id").alias("first"))
-    owners = stretches.join(earliest, ["seed", "stretch"]).groupBy("seed", "run").agg(
-        F.collect_list(F.struct("step", "first")).alias("owners"))
+    earliest = write_table(stretches.groupBy("seed", "stretch").agg(F.min("id").alias("first")),
+                           work_folder(spark, "passage-owners"))
+    owners = write_table(
+        stretches.join(earliest, ["seed", "stretch"]).groupBy("seed", "run").agg(
+            F.collect_list(F.struct("step", "first")).alias("owners")),
+        work_folder(spark, "run-owners"))
     extended = differing.join(owners, ["seed", "run"]).select("id", "digest", "start", F.expr(
         "aggregate(owners, 0L, (m, o) -> m | if(o.first < id, shiftleft(1L, o.step), 0L))"
     ).alias("mask")).where("mask != 0")
