@@ -29,6 +29,17 @@ def request_body(text: str | Column = "text", src: str | Column = "src",
     return F.to_json(F.struct(F.lit(model).alias("model"), messages.alias("messages")))
 
 
+def _json_object(body: Column) -> Column:
+    """``body`` as a VARIANT if all of it is one JSON object, else null.
+
+    The parser stops at the end of the first value. Within brackets, anything that follows
+    makes the text invalid or gives a second element.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(body.rlike(r"\A[ \t\r\n]*\{") & alone, F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def reply_content(body: str | Column = "body") -> Column:
     """The string at choices[0].message.content of a JSON-object reply, else null.
 
@@ -36,10 +47,9 @@ def reply_content(body: str | Column = "body") -> Column:
     a string, and escaped Unicode is decoded.
     """
     body = F.col(body) if isinstance(body, str) else body
-    parsed = F.try_parse_json(body)
+    parsed = _json_object(body)
     at_path = F.try_variant_get(parsed, CONTENT_PATH, "variant")
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT")
-    return F.when(is_object & (F.schema_of_variant(at_path) == "STRING"),
+    return F.when(F.schema_of_variant(at_path) == "STRING",
                   F.try_variant_get(parsed, CONTENT_PATH, "string"))
 
 
@@ -49,12 +59,10 @@ def reply_problem(body: str | Column = "body", transport_error: str | Column = "
     body = F.col(body) if isinstance(body, str) else body
     transport_error = (F.col(transport_error) if isinstance(transport_error, str)
                        else transport_error)
-    parsed = F.try_parse_json(body)
+    parsed = _json_object(body)
     service_error = F.try_variant_get(parsed, "$.error.message", "string")
     reason = (F.when(body.isNull(), F.lit("no reply body"))
-              .when(parsed.isNull(), F.lit("reply is not JSON"))
-              .when(~F.schema_of_variant(parsed).startswith("OBJECT"),
-                    F.lit("reply is not a JSON object"))
+              .when(parsed.isNull(), F.lit("reply is not a JSON object"))
               .when(service_error.isNotNull(),
                     F.concat(F.lit("service error: "), service_error))
               .otherwise(F.lit("reply has no text at choices[0].message.content")))

@@ -189,7 +189,8 @@ def store_sql_query(spark: SparkSession, folder: str, since: str = "2021-01-01",
     """Spend per billing country since a date, through parameterised SQL."""
     return store_plans.run_store_sql(
         spark, store_plans.COUNTRY_SPEND_SQL,
-        {"invoices": _invoices(spark, folder), "customers": _customers(spark, folder)},
+        {"invoices": _invoices(spark, folder), "customers": _customers(spark, folder),
+         "invoice_lines": _invoice_lines(spark, folder)},
         {"since": datetime.date.fromisoformat(since).isoformat(), "min_invoices": min_invoices})
 
 

@@ -8,60 +8,57 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.tables import spread_for_python
 
 
-def reduce_groups(df: DataFrame, key: str, partial: Callable[[pd.DataFrame], object],
-                  combine: Callable[[pd.Series], object], value_type: str = "double",
+def reduce_groups(df: DataFrame, key: str, function: Callable[[pd.DataFrame], object],
+                  combine: Callable[[pd.Series], object] | None = None, value_type: str = "double",
                   value_name: str = "value", columns: list[str] | None = None) -> DataFrame:
-    """Reduce each group of ``df`` by ``key`` to one value, in two bounded phases.
+    """Reduce each group of ``df`` by ``key`` to one value.
 
-    ``partial`` maps a slice of one group's rows to a value; ``combine`` maps the
-    series of partial values of a group to its final value. Together they must
-    equal applying the reduction to the whole group (as sum/sum, min/min or
-    (sum, count) pairs do). ``columns`` names the columns ``partial`` reads
-    (default all); only those are shipped to Python.
+    ``function`` maps all rows of a group to its value, so any reduction is right; a task
+    holds one group at a time. For groups too large for that, also give ``combine``: then
+    ``function`` maps parts of a group to partial values, which ``combine`` maps to the final
+    one, as with sum and sum or len and sum. ``columns`` names the columns that ``function``
+    reads (default all). Rows with a null key belong to no group and are dropped.
 
-    A plain ``groupBy().applyInPandas`` would hold each whole group in one task,
-    so a key carrying a third of all rows would exhaust that task's memory, and
-    it calls Python once per group. Here each Arrow batch is pre-reduced where
-    it is read (``mapInPandas``), so only one partial value per (batch, key)
-    crosses the shuffle. The partials are then hash-partitioned and sorted by
-    key, and a second ``mapInPandas`` combines the contiguous runs of each key
-    batch by batch, carrying the last key of a batch over to the next. Rows with
-    a null key belong to no group and are dropped.
+    Rows are partitioned and sorted by key and worked off in Arrow batches, which avoids a
+    Python call of its own for every group.
     """
     columns = [c for c in (columns or df.columns) if c != key]
     df = df.where(F.col(key).isNotNull()).select(key, *columns)
-    key_type = df.schema[key].dataType.simpleString()
-    schema = f"`{key}` {key_type}, `{value_name}` {value_type}"
+    schema = f"`{key}` {df.schema[key].dataType.simpleString()}, `{value_name}` {value_type}"
 
-    def reduce_batches(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            reduced = pdf.groupby(key, sort=False)[columns].apply(partial)
-            yield pd.DataFrame({key: reduced.index.to_numpy(), value_name: reduced.to_numpy()})
+    def reduced(pdf: pd.DataFrame) -> pd.DataFrame:
+        values = pdf.groupby(key, sort=False)[columns].apply(function)
+        return pd.DataFrame({key: values.index.to_numpy(), value_name: values.to_numpy()})
+
+    def combined(pdf: pd.DataFrame) -> pd.DataFrame:
+        values = pdf.groupby(key, sort=False)[value_name].agg(combine)
+        return pd.DataFrame({key: values.index.to_numpy(), value_name: values.to_numpy()})
+
+    if combine is None:
+        return _by_sorted_key(df, key, reduced, schema)
+    parts = df.mapInPandas(lambda batches: (reduced(b) for b in batches if len(b)), schema)
+    return _by_sorted_key(parts, key, combined, schema)
 
-    def combine_runs(pdf: pd.DataFrame) -> pd.DataFrame:
-        combined = pdf.groupby(key, sort=False)[value_name].agg(combine)
-        return pd.DataFrame({key: combined.index.to_numpy(), value_name: combined.to_numpy()})
 
-    def combine_sorted(batches):
-        carry = None
+def _by_sorted_key(df: DataFrame, key: str, reduce: Callable[[pd.DataFrame], pd.DataFrame],
+                   schema: str) -> DataFrame:
+    """Apply ``reduce`` to batches of whole groups."""
+    def run(batches):
+        held: list[pd.DataFrame] = []  # pieces of the last group so far
         for pdf in batches:
-            if carry is not None:
-                pdf = pd.concat([carry, pdf], ignore_index=True)
             if pdf.empty:
                 continue
-            last = pdf[key].iloc[-1]
-            tail = pdf[key] == last
-            carry = pdf[tail]
+            if held and pdf[key].iloc[0] != held[0][key].iloc[0]:
+                yield reduce(pd.concat(held, ignore_index=True))
+                held = []
+            tail = pdf[key] == pdf[key].iloc[-1]
             if not tail.all():
-                yield combine_runs(pdf[~tail])
-        if carry is not None and not carry.empty:
-            yield combine_runs(carry)
+                yield reduce(pd.concat([*held, pdf[~tail]], ignore_index=True))
+                held = []
+            held.append(pdf[tail])
+        if held:
+            yield reduce(pd.concat(held, ignore_index=True))
 
-    partials = spread_for_python(df).mapInPandas(reduce_batches, schema)
-    return (partials.repartition(key).sortWithinPartitions(key)
-            .mapInPandas(combine_sorted, schema))
+    return df.repartition(key).sortWithinPartitions(key).mapInPandas(run, schema)

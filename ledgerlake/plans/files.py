@@ -5,20 +5,16 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from ledgerlake.functions.sales import line_total
 from ledgerlake.operators.ranking import check_number, top_k
 from ledgerlake.sinks import VersionedTable, glob_paths, safe_batch_id
 from ledgerlake.sources import SALES_COLUMNS, Unreadable
 from ledgerlake.sources import sales_files as sf
-from ledgerlake.sources.delimited import decode_text
 from ledgerlake.sources.xml_docs import find_elements, record_field
-from ledgerlake.tables import bounded_broadcast, spread_for_python
 
 INGEST_COLUMNS = ("file_id", "path", "record_no", *SALES_COLUMNS)
 ACCEPTED_DDL = ("file_id bigint, path string, record_no bigint, OrderID bigint, ProductID bigint, "
@@ -51,16 +47,12 @@ def xlsx_scan(files: DataFrame) -> DataFrame:
     return sf.scan(files, "xlsx")
 
 
-@F.pandas_udf(StringType())
-def _decode_utf8(content: pd.Series) -> pd.Series:
-    return content.map(lambda b: None if b is None else decode_text(bytes(b)))
-
-
 def whole_file_text(files: DataFrame) -> DataFrame:
     """One row per non-workbook file: its UTF-8 text (BOM dropped, bad bytes as U+FFFD)."""
-    text = spread_for_python(files.where(F.col("format") != "xlsx")).select(
-        "file_id", "path", "format", _decode_utf8("content").alias("text"))
-    return text.withColumn("n_chars", F.char_length("text").cast("bigint"))
+    decoded = F.make_valid_utf8(F.col("content").cast("string"))
+    return files.where(F.col("format") != "xlsx").select(
+        "file_id", "path", "format", F.regexp_replace(decoded, r"\A\uFEFF", "").alias("text")
+    ).withColumn("n_chars", F.char_length("text").cast("bigint"))
 
 
 def _search_batches(tag: str):
@@ -88,7 +80,7 @@ def xml_tag_search(files: DataFrame, tag: str = "UelSample") -> DataFrame:
     """(file_id, position, markup) of every element named ``tag`` in each XML file."""
     if not isinstance(tag, str) or not tag:
         raise TypeError("tag must be a non-empty string")
-    xml = spread_for_python(files.where(F.col("format") == "xml").select("file_id", "content"))
+    xml = files.where(F.col("format") == "xml").select("file_id", "content")
     return xml.mapInArrow(_search_batches(tag), "file_id bigint, position bigint, markup string")
 
 
@@ -113,7 +105,7 @@ def xml_record_field(files: DataFrame, index: int = 1, field: str = "OrderID") -
     """(file_id, value): ``field`` of the record at 0-based ``index`` of each sales document."""
     if isinstance(index, bool) or not isinstance(index, int):
         raise TypeError("index must be an integer")
-    xml = spread_for_python(files.where(F.col("format") == "xml").select("file_id", "content"))
+    xml = files.where(F.col("format") == "xml").select("file_id", "content")
     return xml.mapInArrow(_field_batches(index, field), "file_id bigint, value string")
 
 
@@ -192,8 +184,8 @@ class SalesLineStore:
                    .select("path", "file_id", "modified_at",
                            F.lit(records_dir).alias("records_dir"))
                    .checkpoint(eager=True))
-        to_read = files.join(bounded_broadcast(winners.select("file_id")), "file_id", "left_semi")
-        outcomes = sf.record_outcomes(to_read)
+        # Joined after reading, so that no file content is ever shuffled.
+        outcomes = sf.record_outcomes(files).join(winners.select("file_id"), "file_id", "left_semi")
         (outcomes.select(*INGEST_COLUMNS, "kind", "reason", "bad_columns",
                          F.when(F.col("accepted"), F.lit("accepted"))
                          .otherwise(F.lit("rejected")).alias("outcome"))
@@ -202,7 +194,9 @@ class SalesLineStore:
         def build(old: DataFrame | None) -> DataFrame:
             if old is None:
                 return winners
-            return old.join(winners.select("path"), "path", "left_anti").unionByName(winners)
+            # Another writer may have stored a later delivery of a path meanwhile.
+            newest = F.max_by(F.struct(*winners.columns), F.struct("modified_at", "file_id"))
+            return old.unionByName(winners).groupBy("path").agg(newest.alias("at")).select("at.*")
 
         return self.manifest.commit(batch_id, build, sort_key="path")
 

@@ -8,13 +8,10 @@ only. Repeated rows each count.
 
 from __future__ import annotations
 
-import bisect
-import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -150,69 +147,27 @@ def product_totals_table(lines: DataFrame, path: str) -> DataFrame:
     return write_table(product_totals(lines), path, sort_key="ProductID")
 
 
-def order_total_bands(lines: DataFrame, bands: Sequence[tuple[str, float, float]] = DEFAULT_BANDS,
-                      max_inline_bands: int = 32) -> DataFrame:
+def order_total_bands(lines: DataFrame, bands: Sequence[tuple[str, float, float]] = DEFAULT_BANDS
+                      ) -> DataFrame:
     """Count and sum of order totals for each closed band; bands may overlap.
 
-    Up to ``max_inline_bands`` bands become pairs of conditional aggregates,
-    computed in one pass with no join. More bands go through elementary
-    intervals (see :func:`banded_totals`), whose cost does not grow with the
-    number of bands per order.
+    Each order is matched with its bands in place, and partial aggregates leave one row per
+    band and task.
     """
     names = [name for name, _, _ in bands]
     if len(set(names)) != len(names):
         raise ValueError("band names must be unique")
     checked = [(str(n), check_number(lo, f"{n}.lo"), check_number(hi, f"{n}.hi"))
                for n, lo, hi in bands]
-    totals = order_totals(lines)
-    if len(checked) > max_inline_bands:
-        return banded_totals(totals, checked)
-    aggs = []
-    for i, (_, lo, hi) in enumerate(checked):
-        inside = F.col("Total").between(lo, hi)
-        aggs.append(F.count(F.when(inside, F.lit(1))).alias(f"n{i}"))
-        aggs.append(F.coalesce(F.sum(F.when(inside, F.col("Total"))), F.lit(0.0)).alias(f"s{i}"))
-    per_band = totals.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(n).alias("band"), F.lit(lo).cast("double").alias("lo"),
-                 F.lit(hi).cast("double").alias("hi"), F.col(f"n{i}").alias("orders"),
-                 F.col(f"s{i}").alias("total"))
-        for i, (n, lo, hi) in enumerate(checked)])
-    return per_band.select(F.inline(rows))
-
-
-def banded_totals(totals: DataFrame, bands: list[tuple[str, float, float]]) -> DataFrame:
-    """Band counts and sums through elementary intervals, for any number of bands.
-
-    The band edges (lo, and the next double above hi, so each band is the
-    half-open [lo, next(hi))) split the line into at most 2B + 1 intervals. A
-    Bucketizer finds each order's interval by binary search in the JVM, a
-    partial aggregate reduces the orders to one row per interval, and each
-    band then adds up the intervals it spans: a join of two tables of at most
-    2B + 1 and B rows, both bounded by the caller's band list.
-    """
-    edges = sorted({lo for _, lo, _ in bands} | {math.nextafter(hi, math.inf)
-                                                 for _, _, hi in bands})
-    splits = [-math.inf] + [e for e in edges if math.isfinite(e)] + [math.inf]
-    bucketizer = Bucketizer(splits=splits, inputCol="Total", outputCol="interval",
-                            handleInvalid="skip")
-    # Adding 0.0 turns -0.0 into 0.0, which the binary search would order below 0.0.
-    per_interval = (bucketizer.transform(totals.select((F.col("Total") + 0.0).alias("Total")))
-                    .groupBy(F.col("interval").cast("int").alias("interval"))
-                    .agg(F.count(F.lit(1)).alias("n"), F.sum("Total").alias("s")))
-
-    def index(x: float) -> int:
-        return bisect.bisect_right(splits, x) - 1
-
-    spans = totals.sparkSession.createDataFrame(
-        [(n, lo, hi, index(lo), index(math.nextafter(hi, math.inf)) - 1) for n, lo, hi in bands],
-        "band string, lo double, hi double, first int, last int")
-    inside = ((F.col("interval") >= F.col("first")) & (F.col("interval") <= F.col("last"))
-              & (F.col("lo") <= F.col("hi")))
-    joined = spans.join(F.broadcast(per_interval), inside, "left")
-    return joined.groupBy("band", "lo", "hi").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orders"),
-        F.coalesce(F.sum("s"), F.lit(0.0)).alias("total"))
+    table = lines.sparkSession.createDataFrame(checked, "band string, lo double, hi double")
+    limits = F.array(*[F.struct(F.lit(n).alias("band"), F.lit(lo).alias("lo"), F.lit(hi).alias("hi"))
+                       for n, lo, hi in checked])
+    inside = F.filter(limits, lambda b: F.col("Total").between(b["lo"], b["hi"]))
+    sums = order_totals(lines).select("Total", F.explode(inside).alias("in")).groupBy(
+        F.col("in.band").alias("band")).agg(F.count("*").alias("orders"), F.sum("Total").alias("total"))
+    return table.join(sums, "band", "left").select(
+        "band", "lo", "hi", F.coalesce("orders", F.lit(0)).alias("orders"),
+        F.coalesce("total", F.lit(0.0)).alias("total"))
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -262,17 +217,17 @@ def sum_line_totals(group: pd.DataFrame) -> float:
 
 
 def order_group_apply(lines: DataFrame,
-                      partial: Callable[[pd.DataFrame], float] = sum_line_totals,
-                      combine: Callable[[pd.Series], float] = lambda s: float(s.sum()),
+                      function: Callable[[pd.DataFrame], float] = sum_line_totals,
+                      combine: Callable[[pd.Series], float] | None = None,
                       value_type: str = "double",
                       columns: Sequence[str] | None = ("UnitPrice", "Quantity", "Discount")
                       ) -> DataFrame:
-    """Reduce each order's lines to one value with caller-supplied functions.
+    """Reduce all lines of each order to one value with a caller-supplied function.
 
-    See :func:`ledgerlake.operators.grouped.reduce_groups`; the defaults give
-    the order's discounted total.
+    By default the value is the order's discounted total. With ``combine``, ``function`` sees
+    parts of an order; see :func:`ledgerlake.operators.grouped.reduce_groups`.
     """
-    return reduce_groups(lines, "OrderID", partial, combine, value_type, value_name="value",
+    return reduce_groups(lines, "OrderID", function, combine, value_type, value_name="value",
                          columns=list(columns) if columns else None)
 
 

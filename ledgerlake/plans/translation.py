@@ -10,7 +10,6 @@ from ledgerlake.functions.translation import (DEFAULT_DEST, DEFAULT_MODEL, DEFAU
                                               reply_problem, request_body)
 from ledgerlake.operators.remote import call_per_row
 from ledgerlake.sinks import KeyedTable, write_table
-from ledgerlake.tables import bounded_broadcast
 
 TRANSLATION_REQUEST_CHECK_SQL = r"""
 WITH offered AS (SELECT lang_code FROM languages WHERE offered),
@@ -86,11 +85,9 @@ def check_requests(requests: DataFrame, languages: DataFrame) -> DataFrame:
     """(request_id, src, dest, status, text) with codes normalised and unsendable ones marked.
 
     status is the first of 'no_text', 'bad_src', 'bad_dest' that applies, else 'ok'.
-    The offered languages are a short list checked by count before broadcast.
     """
-    offered = bounded_broadcast(
-        languages.where(F.col("offered")).select(F.lower(F.col("lang_code")).alias("code"))
-        .distinct())
+    offered = languages.where(F.col("offered")).select(
+        F.lower(F.col("lang_code")).alias("code")).distinct()
     norm = requests.select(
         "request_id", "text",
         normalise_code("src", DEFAULT_SRC).alias("src"),
@@ -109,7 +106,7 @@ def split_checked_requests(requests: DataFrame, languages: DataFrame, root: str)
     """Write sendable requests to ``root/status=ok`` and the rest to their own status folders."""
     checked = check_requests(requests, languages)
     checked.write.partitionBy("status").parquet(root)
-    return (checked.sparkSession.read.parquet(root)
+    return (checked.sparkSession.read.schema(checked.schema).parquet(root)
             .select("request_id", "src", "dest", "status"))
 
 
@@ -223,18 +220,19 @@ TRANSLATED_DDL = ("request_id bigint, src string, dest string, status string, "
 
 
 def translate(requests: DataFrame, languages: DataFrame, make_send, model: str = DEFAULT_MODEL,
-              max_in_flight: int = 4, retries: int = 0) -> DataFrame:
+              max_in_flight: int = 4, retries: int = 0, tasks: int = 16) -> DataFrame:
     """Translate every request through a caller-supplied service, capturing failures per row.
 
     Requests are checked first; only distinct sendable (text, src, dest)
     groups are sent, so a repeated request costs one call, and each outcome
     is joined back to all of its requests. Unsendable requests get their
     status as the error and no call. A failed call is retried ``retries``
-    times. Output: request_id, src, dest, status, translation, error.
+    times. Calls are made by ``tasks`` tasks, ``max_in_flight`` at a time
+    in each. Output: request_id, src, dest, status, translation, error.
     """
     checked = check_requests(requests, languages)
     groups = (checked.where(F.col("status") == "ok").select("text", "src", "dest").distinct()
-              .withColumn("body", request_body(model=model)))
+              .repartition(tasks).withColumn("body", request_body(model=model)))
     replies = call_per_row(groups, "body", make_send, max_in_flight, retries=retries)
     results = replies.select("text", "src", "dest",
                              reply_content("response").alias("translation"),

@@ -9,9 +9,9 @@ guarantees the upsert jobs need on any Hadoop-compatible file system:
 
 * a batch is applied at most once: each complete version records the batch id
   that produced it, and a batch id already committed is skipped on re-run;
-* readers only see complete versions: a version counts once Spark's output
-  committer has written its ``_SUCCESS`` marker, so a crash mid-write leaves
-  the previous version current.
+* readers only see complete versions: a version counts once its number is taken in the log
+  by a file that names it, written after the data. Of two writers that want one number, the
+  file system lets one create the file; the other builds its version again on the new state.
 
 Each version is a full Parquet copy of the table written by one Spark job; old
 versions are left for the caller's retention policy.
@@ -20,9 +20,11 @@ versions are left for the caller's retention policy.
 from __future__ import annotations
 
 import re
+import time
 import uuid
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,12 +69,41 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [] if statuses is None else [status.getPath().toString() for status in statuses]
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def _create_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Create the file ``path`` with ``text``; False if it exists already."""
+    fs, jpath, jvm = _fs(spark, path)
+    try:
+        stream = fs.create(jpath, False)
+    except Py4JJavaError:
+        if fs.exists(jpath):
+            return False
+        raise
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    return True
+
+
+def _read_file(spark: SparkSession, path: str) -> str:
+    fs, jpath, jvm = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def _abandoned(spark: SparkSession, path: str, seconds: float = 60) -> bool:
+    """True for a file that has stayed empty since its writer created it."""
     fs, jpath, _ = _fs(spark, path)
-    return bool(fs.exists(jpath))
+    if not fs.exists(jpath):
+        return False
+    status = fs.getFileStatus(jpath)
+    return status.getLen() == 0 and status.getModificationTime() / 1000 < time.time() - seconds
 
 
-_VERSION = re.compile(r"^v=(\d{9})-batch=([A-Za-z0-9_.\-]+)-attempt=([0-9a-f]+)$")
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath, _ = _fs(spark, path)
+    return bool(fs.exists(jpath))
 
 
 def safe_batch_id(batch_id) -> str:
@@ -89,19 +120,16 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: dict[str, tuple[int, str, str]] = {}
 
     def _versions(self) -> list[tuple[int, str, str]]:
-        """(number, batch id, folder name) of complete versions, oldest first.
-
-        One glob over the success markers lists them all, however many there are.
-        """
-        found = []
-        for marker in glob_paths(self.spark, f"{self.root}/v=*/_SUCCESS"):
-            name = marker.rstrip("/").split("/")[-2]
-            m = _VERSION.match(name)
-            if m:
-                found.append((int(m.group(1)), m.group(2), name))
-        return sorted(found)
+        """(number, batch id, folder name) of complete versions, oldest first."""
+        for name in list_children(self.spark, f"{self.root}/log"):
+            if name.isdigit() and name not in self._known:
+                batch, _, folder = _read_file(self.spark, f"{self.root}/log/{name}").partition("\n")
+                if folder:  # else its writer is at work on it, or died there
+                    self._known[name] = (int(name), batch, folder)
+        return sorted(self._known.values())
 
     def committed_batches(self) -> set[str]:
         return {batch for _, batch, _ in self._versions()}
@@ -133,18 +161,22 @@ class VersionedTable:
         """Write ``build(current)`` as the next version unless ``batch_id`` is committed.
 
         Returns False when the batch was already applied. Each attempt writes
-        its own folder; one left half-written by an interrupted run has no
-        success marker and is never read.
+        its own folder; one that no log entry names is never read. ``build`` is
+        called again when another writer has committed meanwhile.
         """
         batch = safe_batch_id(batch_id)
-        versions = self._versions()
-        if batch in {b for _, b, _ in versions}:
-            return False
-        number = versions[-1][0] + 1 if versions else 1
-        current = self.spark.read.parquet(f"{self.root}/{versions[-1][2]}") if versions else None
-        folder = f"v={number:09d}-batch={batch}-attempt={uuid.uuid4().hex[:12]}"
-        write_table(build(current), f"{self.root}/{folder}", sort_key)
-        return True
+        while True:
+            versions = self._versions()
+            if batch in {b for _, b, _ in versions}:
+                return False
+            current = self.spark.read.parquet(f"{self.root}/{versions[-1][2]}") if versions else None
+            folder = f"batch={batch}-attempt={uuid.uuid4().hex[:12]}"
+            write_table(build(current), f"{self.root}/{folder}", sort_key)
+            number = versions[-1][0] + 1 if versions else 1
+            while _abandoned(self.spark, f"{self.root}/log/{number:09d}"):
+                number += 1
+            if _create_file(self.spark, f"{self.root}/log/{number:09d}", f"{batch}\n{folder}"):
+                return True
 
 
 class KeyedTable:
@@ -162,6 +194,8 @@ class KeyedTable:
     tens to hundreds of megabytes: the bucket list is read on the driver.
     """
 
+    TASKS_PER_BUCKET = 8
+
     def __init__(self, spark: SparkSession, root: str, key: str, schema: str,
                  width: int = 1 << 22):
         self.spark = spark
@@ -213,15 +247,20 @@ class KeyedTable:
         batch = batch.checkpoint(eager=True)
         touched = sorted(r[0] for r in batch.select(self._bucket().alias("b")).distinct()
                          .collect())
-        entries = dict(self._entries())
-        old_paths = [entries[b] for b in touched if b in entries]
-        old = (self.spark.read.schema(self.schema).parquet(*old_paths) if old_paths else None)
-        merged = combine(old, batch).withColumn("__bucket", self._bucket())
-        out = f"{self.root}/data/batch={batch_name}-attempt={uuid.uuid4().hex[:12]}"
-        (merged.repartition("__bucket").sortWithinPartitions(self.key)
-         .write.partitionBy("__bucket").parquet(out))
-        present = set(list_children(self.spark, out))
-        written = {b: f"{out}/__bucket={b}" for b in touched if f"__bucket={b}" in present}
-        rows = [(b, p) for b, p in entries.items() if b not in touched] + sorted(written.items())
-        new_manifest = self.spark.createDataFrame(rows, "bucket bigint, path string")
-        return self.manifest.commit(batch_name, lambda _: new_manifest)
+
+        def build(manifest: DataFrame | None) -> DataFrame:
+            entries = {r.bucket: r.path for r in manifest.collect()} if manifest is not None else {}
+            old_paths = [entries[b] for b in touched if b in entries]
+            old = self.spark.read.schema(self.schema).parquet(*old_paths) if old_paths else None
+            merged = combine(old, batch).withColumn("__bucket", self._bucket())
+            out = f"{self.root}/data/batch={batch_name}-attempt={uuid.uuid4().hex[:12]}"
+            # Several tasks share a bucket, so a large one is not written by a single task.
+            part = F.pmod(F.xxhash64(self.key), F.lit(self.TASKS_PER_BUCKET))
+            (merged.repartition("__bucket", part).sortWithinPartitions("__bucket", self.key)
+             .write.partitionBy("__bucket").parquet(out))
+            present = set(list_children(self.spark, out))
+            written = [(b, f"{out}/__bucket={b}") for b in touched if f"__bucket={b}" in present]
+            rows = [(b, p) for b, p in entries.items() if b not in touched] + written
+            return self.spark.createDataFrame(rows, "bucket bigint, path string")
+
+        return self.manifest.commit(batch_name, build)

@@ -28,6 +28,11 @@ def json_value(value, integer: bool) -> tuple[str | None, bool]:
     return None, True
 
 
+def _no_constant(name: str):
+    """NaN and Infinity are no JSON, though Python's reader takes them."""
+    raise ValueError(f"{name} is not a JSON value")
+
+
 def _record(obj: dict) -> tuple[dict[str, str | None], list[str]]:
     values, invalid = {}, []
     for name in SALES_COLUMNS:
@@ -51,7 +56,7 @@ def json_records(content: bytes) -> Iterator[tuple[int, dict[str, str | None], l
         text = content.decode("utf-8")
         if text.startswith(BOM):
             text = text[1:]
-        doc = json.loads(text)
+        doc = json.loads(text, parse_constant=_no_constant)
     except (UnicodeDecodeError, ValueError) as exc:
         raise Unreadable(f"not a JSON document: {exc}") from None
     if isinstance(doc, list):

@@ -25,13 +25,12 @@ from ledgerlake.sources.delimited import delimited_records
 from ledgerlake.sources.json_docs import json_records
 from ledgerlake.sources.workbook import workbook_records
 from ledgerlake.sources.xml_docs import sales_items
-from ledgerlake.tables import bounded_broadcast, spread_for_python
 
 FORMATS = ("csv", "tsv", "json", "xml", "xlsx")
-# Text values read as missing in CSV and tab-delimited files.
+# Text values read as missing in CSV and tab-delimited files and in workbook cells.
 NULL_TOKENS = ["", "NA", "N/A", "NULL", "NaN", "None"]
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 RAW_FIELDS = (*SALES_COLUMNS, "ProductName")
 RAW_SCHEMA = pa.schema(
@@ -104,6 +103,8 @@ def _tokenize_batches(batches: Iterator[pa.RecordBatch], rows_per_batch: int = 2
         pending: list[tuple] = []
         for i, (file_id, path, fmt) in enumerate(zip(ids, paths, formats)):
             content = contents[i].as_py() or b""
+            pending.append((file_id, path, fmt, len(content), "file", None,
+                            *[None] * len(RAW_FIELDS), []))
             for raw_row in tokenize_file(file_id, path, fmt, content):
                 pending.append(raw_row)
                 if len(pending) >= rows_per_batch:
@@ -115,10 +116,13 @@ def _tokenize_batches(batches: Iterator[pa.RecordBatch], rows_per_batch: int = 2
 
 
 def raw_records(files: DataFrame) -> DataFrame:
-    """Tokenize every file of ``files`` (file_id, format, content) into raw rows."""
+    """Tokenize every file of ``files`` (file_id, format, content) into raw rows.
+
+    Each file also gives one row of kind "file" with its size in bytes as record_no.
+    """
     selected = files.select("file_id", "path", F.lower(F.col("format")).alias("format"),
                             "content")
-    return spread_for_python(selected).mapInArrow(_tokenize_batches, RAW_DDL)
+    return selected.mapInArrow(_tokenize_batches, RAW_DDL)
 
 
 def _typed(raw: Column, integer: bool) -> Column:
@@ -133,7 +137,7 @@ def typed_records(raw: DataFrame) -> DataFrame:
     and TSV) and ``bad_columns`` (array of column names whose present value
     does not parse). Absent values and null tokens are missing, not bad.
     """
-    delimited = F.col("format").isin("csv", "tsv")
+    delimited = F.col("format").isin("csv", "tsv", "xlsx")
     out = []
     bad = []
     for name in SALES_COLUMNS:
@@ -180,29 +184,13 @@ def latest_file_ids(files: DataFrame) -> DataFrame:
     return files.groupBy("path").agg(newest.alias("file_id")).select("file_id")
 
 
-def latest_deliveries(files: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
-    """The rows of ``files`` that are the latest delivery of their path.
+def of_latest_deliveries(records: DataFrame, files: DataFrame) -> DataFrame:
+    """The ``records`` whose file is the latest delivery of its path.
 
-    The latest-id list is one row per path. When a count proves it small it
-    is broadcast to a semi-join, so file contents never cross the network;
-    beyond the bound Spark plans a shuffle join instead.
+    Superseded files are read too and their records dropped afterwards, so however many
+    paths there are, no join ever moves file contents.
     """
-    ids = bounded_broadcast(latest_file_ids(files), max_broadcast_rows)
-    return files.join(ids, "file_id", "left_semi")
-
-
-def with_latest_flag(files: DataFrame) -> DataFrame:
-    """Metadata of every delivery plus ``latest`` (true for the newest of its path).
-
-    The newest delivery per path comes from a partial aggregate, so a path
-    delivered very many times never gathers its deliveries in one task.
-    """
-    latest = bounded_broadcast(latest_file_ids(files).withColumn("latest", F.lit(True)))
-    size = F.octet_length("content").cast("bigint")
-    return (files.select("file_id", "path", "format", size.alias("bytes"),
-                         "modified_at")
-            .join(latest, "file_id", "left")
-            .withColumn("latest", F.coalesce(F.col("latest"), F.lit(False))))
+    return records.join(latest_file_ids(files), "file_id", "left_semi")
 
 
 def record_outcomes(files: DataFrame) -> DataFrame:
@@ -211,32 +199,38 @@ def record_outcomes(files: DataFrame) -> DataFrame:
     A record is rejected when it was dropped by its reader or any present
     value fails to parse; an unreadable file gives one row with record_no null.
     """
-    typed = typed_records(raw_records(files))
+    return _judged(raw_records(files).where(F.col("kind") != "file"))
+
+
+def _judged(raw: DataFrame) -> DataFrame:
     reason = (F.when(F.col("kind") == "unreadable",
                      F.concat(F.lit("unreadable file: "), F.col("problem")))
               .when(F.col("kind") == "dropped", F.col("problem"))
               .when(F.size("bad_columns") > 0,
                     F.concat(F.lit("unparsable value in "), F.array_join("bad_columns", ", "))))
-    return typed.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    return typed_records(raw).withColumn("reason", reason).withColumn(
+        "accepted", F.col("reason").isNull())
 
 
 def accepted_lines(files: DataFrame) -> DataFrame:
     """Accepted records of the latest delivery of each path, as the ingest keeps them."""
-    outcomes = record_outcomes(latest_deliveries(files)).where(F.col("accepted"))
-    return outcomes.select("file_id", "path", "record_no", *SALES_COLUMNS, "ProductName")
+    outcomes = record_outcomes(files).where(F.col("accepted"))
+    return of_latest_deliveries(outcomes, files).select("file_id", "path", "record_no", *SALES_COLUMNS, "ProductName")
 
 
 def file_summary(files: DataFrame) -> DataFrame:
-    """Per delivery: size, whether it is the latest, readable, and accepted/rejected counts."""
-    outcomes = record_outcomes(files)
-    per_file = outcomes.groupBy("file_id").agg(
-        F.max(F.when(F.col("kind") == "unreadable", 1).otherwise(0)).alias("unreadable"),
-        F.count(F.when(F.col("accepted") & (F.col("kind") == "record"), 1)).alias("accepted"),
-        F.count(F.when(~F.col("accepted") & (F.col("kind") != "unreadable"), 1))
-        .alias("rejected"))
-    meta = with_latest_flag(files)
-    return (meta.join(per_file, "file_id", "left")
-            .select("file_id", "path", "format", "bytes", "latest",
-                    (F.coalesce(F.col("unreadable"), F.lit(0)) == 0).alias("readable"),
-                    F.coalesce(F.col("accepted"), F.lit(0)).alias("accepted"),
-                    F.coalesce(F.col("rejected"), F.lit(0)).alias("rejected")))
+    """Per delivery: size, whether it is the latest, readable, and accepted/rejected counts.
+
+    One scan of the contents gives sizes and counts; a second reads only metadata.
+    """
+    count = lambda condition: F.count(F.when(condition, 1))
+    kind, accepted = F.col("kind"), F.col("accepted")
+    per_file = _judged(raw_records(files)).groupBy("file_id", "path", "format").agg(
+        F.max(F.when(kind == "file", F.col("record_no"))).alias("bytes"),
+        (count(kind == "unreadable") == 0).alias("readable"),
+        count(accepted & (kind == "record")).alias("accepted"),
+        count(~accepted & (kind != "unreadable")).alias("rejected"))
+    latest = latest_file_ids(files).withColumn("latest", F.lit(True))
+    return per_file.join(latest, "file_id", "left").select(
+        "file_id", "path", "format", "bytes", F.coalesce("latest", F.lit(False)).alias("latest"),
+        "readable", "accepted", "rejected")

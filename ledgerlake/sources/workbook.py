@@ -19,7 +19,7 @@ MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"^([A-Z]+)(\d+)$")
-_INT_TEXT = re.compile(r"^[+-]?\d+$")
+_INT_TEXT = re.compile(r"[+-]?[0-9]+\Z")
 
 
 def _relationships(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
@@ -111,8 +111,7 @@ def first_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, tuple[str,
             col = _column_index(match.group(1)) if match else previous_col + 1
             previous_col = col
             kind, text = _cell(cell, shared)
-            if kind != "empty":
-                cells[col] = (kind, text)
+            cells[col] = (kind, text)
         yield row_number, cells
 
 
@@ -150,7 +149,7 @@ def workbook_records(content: bytes) -> Iterator[tuple[int, dict[str, str | None
         values, invalid = {}, []
         for name in SALES_COLUMNS:
             cell = cells.get(header[name]) if name in header else None
-            if cell is None:
+            if cell is None or cell[0] == "empty":
                 values[name] = None
                 continue
             text, bad = _typed_text(cell[0], cell[1], name in INTEGER_COLUMNS)

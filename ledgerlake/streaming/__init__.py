@@ -9,9 +9,16 @@ stopped, with nothing lost or counted twice.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
+def batch_name(checkpoint: str, batch_id: int) -> str:
+    """An id for a micro-batch that no stream with another checkpoint gives."""
+    return f"stream-{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}-{batch_id}"
+
+
 def start(writer: DataStreamWriter, checkpoint: str, until_caught_up: bool) -> StreamingQuery:
     """Start ``writer`` with its checkpoint; with ``until_caught_up`` run all available input
     (in as many micro-batches as the source limits allow) and stop."""

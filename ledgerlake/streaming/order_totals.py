@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlake.functions.sales import line_total
 from ledgerlake.plans.orders import ORDER_TOTALS_DDL
 from ledgerlake.sinks import KeyedTable
-from ledgerlake.streaming import start
+from ledgerlake.streaming import batch_name, start
 
 LINE_DDL = ("OrderID bigint, ProductID bigint, UnitPrice double, Quantity bigint, "
             "Discount double, OrderDate timestamp")
@@ -39,7 +39,7 @@ def order_totals_stream(spark: SparkSession, source: str, checkpoint: str, table
         return old.join(batch.select("OrderID"), "OrderID", "left_anti").unionByName(batch)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.merge(f"stream-{batch_id}", batch, replace)
+        store.merge(batch_name(checkpoint, batch_id), batch, replace)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
     return start(writer, checkpoint, until_caught_up)

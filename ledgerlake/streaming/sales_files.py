@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.plans.files import SalesLineStore
-from ledgerlake.streaming import start
+from ledgerlake.streaming import batch_name, start
 
 FILE_DDL = ("file_id bigint, path string, format string, encoding string, "
             "modified_at timestamp, content binary")
@@ -28,6 +28,6 @@ def sales_files_stream(spark: SparkSession, source: str, checkpoint: str, store_
     store = SalesLineStore(spark, store_root)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        store.ingest(batch, f"stream-{batch_id}")
+        store.ingest(batch, batch_name(checkpoint, batch_id))
 
     return start(files.writeStream.foreachBatch(ingest), checkpoint, until_caught_up)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.plans.translation import (merge_replies, outcome_store, translate_into,
                                           translated_store)
-from ledgerlake.streaming import start
+from ledgerlake.streaming import batch_name, start
 
 REPLY_DDL = ("reply_id bigint, request_id bigint, attempt int, received_at timestamp, "
              "status int, body string, error string")
@@ -29,7 +29,7 @@ def outcomes_stream(spark: SparkSession, source: str, checkpoint: str,
     store = outcome_store(spark, table_root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_replies(store, batch, f"stream-{batch_id}")
+        merge_replies(store, batch, batch_name(checkpoint, batch_id))
 
     return start(replies.writeStream.foreachBatch(merge), checkpoint, until_caught_up)
 
@@ -47,6 +47,6 @@ def translation_stream(spark: SparkSession, languages: DataFrame, source: str, c
     store = translated_store(spark, table_root)
 
     def translate(batch: DataFrame, batch_id: int) -> None:
-        translate_into(store, batch, languages, make_send, f"stream-{batch_id}")
+        translate_into(store, batch, languages, make_send, batch_name(checkpoint, batch_id))
 
     return start(requests.writeStream.foreachBatch(translate), checkpoint, until_caught_up)

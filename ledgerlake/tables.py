@@ -1,39 +1,11 @@
-"""Loading the named input tables and sizing small join sides."""
+"""Loading the named input tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Rows a join side may have and still be broadcast to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` stored as Parquet under ``folder`` (a file or a folder of files)."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when a count proves it small.
-
-    The count is one cheap job over a side that is expected to be small. A side
-    above the bound is returned unhinted and Spark plans a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def spread_for_python(df: DataFrame) -> DataFrame:
-    """Give a Python-heavy stage at least one partition per core.
-
-    A table stored as one large row group scans as a single task, which would
-    run every per-file parser on one core. When the input has fewer partitions
-    than the default parallelism it is round-robin repartitioned; a wide input
-    (the normal case on a cluster) is returned unchanged, with no shuffle.
-    """
-    wanted = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < wanted:
-        return df.repartition(wanted)
-    return df

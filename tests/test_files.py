@@ -376,5 +376,7 @@ def test_tokenizer_output_is_chunked_without_losing_rows():
     out = list(sf._tokenize_batches(iter([batch]), rows_per_batch=4))
     assert all(b.num_rows <= 4 for b in out) and len(out) >= 7
     rows = pa.Table.from_batches(out).to_pylist()
+    assert [r["record_no"] for r in rows if r["kind"] == "file"] == [len(content), 3]
+    rows = [r for r in rows if r["kind"] != "file"]
     assert [r["record_no"] for r in rows if r["file_id"] == 1] == list(range(1, 26))
     assert [r["kind"] for r in rows if r["file_id"] == 2] == ["unreadable"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 from support import assert_close_rows, duck, duck_rows, rows_of
 from ledgerlake import jobs
 from ledgerlake.operators.aggregates import order_totals
@@ -138,10 +139,20 @@ def test_group_apply_matches_order_totals_on_odd_rows(spark, odd):
     assert not any(isinstance(r[1], float) and math.isnan(r[1]) for r in got)
 
 
-def test_many_bands_match_inline_bands(spark, sf001):
+def test_many_bands_match_sums_by_hand(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/order_lines.parquet")
     bands = [(f"b{i}", float(i * 250), float(i * 250 + 900)) for i in range(-4, 60)]
     bands += [("empty", 7.0, 3.0), ("point", 0.0, 0.0), ("all", -1e300, 1e300)]
-    inline = rows_of(plans.order_total_bands(lines, bands, max_inline_bands=1000))
-    through_intervals = rows_of(plans.order_total_bands(lines, bands, max_inline_bands=0))
-    assert_close_rows(through_intervals, inline, rel=1e-9)
+    totals = [r.Total for r in order_totals(lines).collect()]
+    want = [(n, lo, hi, sum(lo <= t <= hi for t in totals), math.fsum(t for t in totals if lo <= t <= hi))
+            for n, lo, hi in bands]
+    assert_close_rows(rows_of(plans.order_total_bands(lines, bands)), want, rel=1e-7)
+
+
+def test_group_apply_takes_any_function(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/order_lines.parquet").where("Quantity IS NOT NULL").repartition(7)
+    for function, name in (("max", "max"), ("median", "median"), ("mean", "avg")):
+        got = plans.order_group_apply(lines, lambda g, f=function: float(getattr(g["Quantity"], f)()))
+        want = lines.where("OrderID IS NOT NULL").groupBy("OrderID").agg(
+            F.expr(f"CAST({name}(Quantity) AS double)"))
+        assert_close_rows(rows_of(got), rows_of(want), rel=1e-9)

@@ -85,11 +85,11 @@ def test_product_sort_keeps_insertion_order_among_ties(spark):
 def test_listing_line_keeps_names_and_writes_none(spark, tmp_path):
     # Made-up product names with a tab, a line break and decomposed accents.
     df = spark.createDataFrame(
-        [(0, 100, "Product 1", 200, 10), (1, None, "Cà\tphê\nsữa", None, 5),
+        [(0, 41, "Green tea", 12, 7), (1, None, "Cà\tphê\nsữa", None, 5),
          (2, 3, None, 1, None)],
         "seq bigint, id bigint, name string, quantity bigint, price bigint")
     lines = dict(rows_of(products.write_listing(df, str(tmp_path / "listing"))))
-    assert lines[0] == "100\tProduct 1\t200\t10"
+    assert lines[0] == "41\tGreen tea\t12\t7"
     assert lines[1] == "None\tCà\tphê\nsữa\tNone\t5"
     assert lines[2] == "3\tNone\t1\tNone"
 
@@ -104,15 +104,13 @@ def test_update_name_null_id_never_matches(spark):
 
 def test_fill_mean_fixture_matrix(spark):
     nan = float("nan")
-    rows = [(0, 1.0, 6.5, 3.0), (1, 2.0, nan, None), (2, nan, None, nan), (3, 3.0, 6.5, 3.0),
-            (4, 4.0, 7.5, 7.0), (5, 5.0, 2.5, 3.0)]
+    rows = [(0, 10.0, nan, 8.0), (1, nan, -2.0, None), (2, None, nan, nan), (3, 20.0, 4.0, 1.0)]
     df = spark.createDataFrame(rows, "row_id bigint, c0 double, c1 double, c2 double")
-    means = rows_of(grid.column_means(df, ["c0", "c1", "c2"]))
-    assert means == [(3.0, 5.75, 4.0)]
-    filled = {r[0]: r[1:] for r in rows_of(grid.fill_mean(df, ["c0", "c1", "c2"]))}
-    assert filled[1] == (2.0, 5.75, 4.0) and filled[2] == (3.0, 5.75, 4.0)
-    kept = [r[0] for r in rows_of(grid.drop_all_missing(df, ["c0", "c1", "c2"]))]
-    assert kept == [0, 1, 3, 4, 5]
+    names = ["c0", "c1", "c2"]
+    assert rows_of(grid.column_means(df, names)) == [(15.0, 1.0, 4.5)]
+    filled = {r[0]: r[1:] for r in rows_of(grid.fill_mean(df, names))}
+    assert filled == {0: (10.0, 1.0, 8.0), 1: (15.0, -2.0, 4.5), 2: (15.0, 1.0, 4.5), 3: (20.0, 4.0, 1.0)}
+    assert [r[0] for r in rows_of(grid.drop_all_missing(df, names))] == [0, 1, 3]
 
 
 def test_fill_mean_keeps_column_means(spark, odd):
