@@ -31,17 +31,21 @@ def language_samples(labelled: DataFrame, text: str = "text", lang: str = "lang"
                      text_chars: int = 1000) -> dict[str, bytes]:
     """Sample text of every language: of at most ``max_texts`` texts, ``text_chars`` characters each.
 
-    The texts are those with the smallest hashes. Rows with a null or empty text or a null
-    language are left out.
+    The texts are those with the smallest hashes, copies counted once. Rows with a null or
+    empty text or a null language are left out.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    rows = labelled.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).where(
-        "text != '' AND lang IS NOT NULL").withColumn("place", F.row_number().over(order)).where(
-        F.col("place") <= max_texts)
-    samples: dict[str, list[str]] = {}
+    rows = labelled.select(F.col(text).cast("string").alias("text"), F.col(lang).cast("string").alias("lang")
+                           ).where("lang IS NOT NULL")
+    counts = rows.groupBy("lang").agg(F.count("*").alias("texts"))
     middle = F.substring("text", F.greatest(F.lit(1), ((F.length("text") - text_chars) / 2).cast("int")),
                          F.lit(text_chars))
-    for row in rows.select("lang", middle.alias("part")).toLocalIterator():
+    # A limit on the hash, from the size of each language, leaves few rows to rank.
+    few = rows.where("text != ''").withColumn("place", F.xxhash64("text")).join(counts, "lang").where(
+        F.col("place") / 2.0 ** 64 + 0.5 <= 4 * max_texts / F.col("texts"))
+    ranked = few.groupBy("lang", "place").agg(F.first(middle).alias("part")).withColumn(
+        "rank", F.row_number().over(Window.partitionBy("lang").orderBy("place")))
+    samples: dict[str, list[str]] = {}
+    for row in ranked.where(F.col("rank") <= max_texts).select("lang", "part").toLocalIterator():
         samples.setdefault(row["lang"], []).append(row["part"].lower())
     return {name: "\n".join(sorted(parts)).encode() for name, parts in sorted(samples.items())}
 

@@ -106,9 +106,8 @@ def _fit(row: np.ndarray, feature: np.ndarray, value: np.ndarray, target: np.nda
 
 
 def learn_quality(docs: DataFrame, text: str = "text", max_texts: int = 20_000) -> Model:
-    """Fit checks and scorer on at most ``max_texts`` texts, those with the smallest hashes.
-
-    Without texts the model keeps everything.
+    """Fit checks and scorer on at most ``max_texts`` texts, those with the smallest hashes, copies
+    counted once. Without texts the model keeps everything.
     """
     def shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,10 +122,12 @@ def learn_quality(docs: DataFrame, text: str = "text", max_texts: int = 20_000)
     sample = docs.select(F.col(text).cast("string").alias("text")).where("text IS NOT NULL").withColumn(
         "place", F.xxhash64("text"))
     # A cut-off by hash keeps the texts themselves out of any sort.
-    chosen = sample.select("place").orderBy("place").limit(max_texts).agg(F.max("place")).first()[0]
+    likely = 4 * max_texts / max(1, docs.count())
+    chosen = sample.where(F.col("place") / 2.0 ** 64 + 0.5 <= likely).select("place").distinct().orderBy(
+        "place").limit(max_texts).agg(F.max("place")).first()[0]
     if chosen is None:
         return Model({}, np.zeros(FEATURES), -1.0)
-    rows = sample.where(F.col("place") <= chosen).select("text").mapInArrow(
+    rows = sample.where(F.col("place") <= chosen).dropDuplicates(["place"]).select("text").mapInArrow(
         shapes, "votes array<boolean>, features array<int>, shares array<double>").toArrow()
     votes = np.array(rows["votes"].to_pylist(), bool)
     patterns, at, counts = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
