@@ -113,7 +113,9 @@ def mixing_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every row of ``documents`` a mix by source weights takes, first used first."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "source")
     mixed = mix(docs, cycling_weights(docs))
+    # The second key spreads documents left out, which have no position, over many tasks.
     return mixed.select(
         "doc_id", F.col("mix_size").alias("size"), "source_size", "target",
         (F.col("mix_size") * F.size("positions")).alias("taken"),
-        F.get("positions", F.lit(0)).alias("first_position")).orderBy(F.col("first_position").asc_nulls_last())
+        F.get("positions", F.lit(0)).alias("first_position")).orderBy(
+        F.col("first_position").asc_nulls_last(), F.xxhash64("doc_id"))
