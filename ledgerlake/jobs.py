@@ -9,9 +9,11 @@ result is a stored table write it under a fresh folder below
 from __future__ import annotations
 
 import datetime
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.plans import baskets
 from ledgerlake.plans import equations as equation_plans
 from ledgerlake.plans import files as file_plans
 from ledgerlake.plans import grid as grid_plans
@@ -20,6 +22,7 @@ from ledgerlake.plans import products as product_plans
 from ledgerlake.plans import store as store_plans
 from ledgerlake.plans import translation as translation_plans
 from ledgerlake.session import work_folder
+from ledgerlake.sinks import write_table
 from ledgerlake.sources.sales_files import file_summary
 from ledgerlake.tables import read_table
 
@@ -231,18 +234,25 @@ def distinct_translation_requests(spark: SparkSession, folder: str) -> DataFrame
                                                _languages(spark, folder))
 
 
-def translation_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored outcome per request from its latest logged reply."""
-    store = translation_plans.outcome_store(spark, work_folder(spark, "translation_outcomes"))
-    translation_plans.merge_replies(store, _replies(spark, folder), "all-replies")
+def translation_outcomes(spark: SparkSession, folder: str, table: str | None = None,
+                         batch_id: str = "all-replies") -> DataFrame:
+    """Stored outcome per request from its latest logged reply.
+
+    With ``table``, the folder of an earlier run's outcomes, the replies of a new ``batch_id``
+    are merged into it.
+    """
+    store = translation_plans.outcome_store(
+        spark, table or work_folder(spark, "translation_outcomes"))
+    translation_plans.merge_replies(store, _replies(spark, folder), batch_id)
     return translation_plans.stored_outcomes(store, _requests(spark, folder))
 
 
-def translation_retry_queue(spark: SparkSession, folder: str) -> DataFrame:
-    """Sendable requests without a translation yet, written as a queue."""
+def translation_retry_queue(spark: SparkSession, folder: str, queue: str | None = None
+                            ) -> DataFrame:
+    """Sendable requests without a translation yet, written as a queue to the new folder ``queue``."""
     return translation_plans.write_retry_queue(
         _requests(spark, folder), _languages(spark, folder), _replies(spark, folder),
-        work_folder(spark, "translation_retry_queue"))
+        queue or work_folder(spark, "translation_retry_queue"))
 
 
 # --- received sales files -----------------------------------------------------------------
@@ -297,10 +307,13 @@ def xml_record_field(spark: SparkSession, folder: str, index: int = 1,
     return file_plans.xml_record_field(_files(spark, folder), index, field)
 
 
-def sales_files_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted records of the latest delivery of each path, ingested and stored."""
-    store = file_plans.SalesLineStore(spark, work_folder(spark, "sales_files_ingest"))
-    store.ingest(_files(spark, folder), "all-files")
+def sales_files_ingest(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Accepted records of the latest delivery of each path, ingested and stored.
+
+    With ``table``, the folder of an earlier run, only deliveries it does not hold are added.
+    """
+    store = file_plans.SalesLineStore(spark, table or work_folder(spark, "sales_files_ingest"))
+    store.ingest(_files(spark, folder), f"run-{uuid.uuid4().hex}")
     return store.accepted()
 
 
@@ -328,3 +341,19 @@ def product_name_totals(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_top_products(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """The k highest-revenue products of each calendar month."""
     return order_plans.monthly_top_products(_lines(spark, folder), k)
+
+
+def bought_together(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """For every product, the k products most often bought in the same orders."""
+    return baskets.bought_together(_lines(spark, folder), k)
+
+
+def product_sales_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest record, orders and revenue of every listed or sold product, written as a table."""
+    report = product_plans.sales_report(_products(spark, folder), _lines(spark, folder))
+    return write_table(report, work_folder(spark, "product_sales_report"), sort_key="ProductID")
+
+
+def branch_top_customers(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The n best customers in each received store database file."""
+    return store_plans.branch_top_customers(read_table(spark, folder, "store_databases"), n)

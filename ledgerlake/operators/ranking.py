@@ -53,6 +53,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     those into global offsets. The sorted, numbered rows are checkpointed to
     the shared checkpoint folder first, so the count and the numbering read the
     same partitions even if adaptive execution or a retry would re-split them.
+    The join streams these partitions, so rows stay in order without another sort.
     """
     mono = "__mono"
     sorted_df = (df.orderBy(*order).withColumn(mono, F.monotonically_increasing_id())
@@ -67,8 +68,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     local = F.col(mono).bitwiseAND(F.lit((1 << _PART_BITS) - 1))
     return (sorted_df.join(F.broadcast(offsets), part == F.col("__part"), "left")
             .withColumn(name, F.coalesce(F.col("__offset"), F.lit(0)) + local + 1)
-            .drop(mono, "__part", "__offset")
-            .orderBy(name))
+            .drop(mono, "__part", "__offset"))
 
 
 def range_filter(df: DataFrame, column: str, lo, hi) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.records import tab_line
+from ledgerlake.functions.sales import line_total
 from ledgerlake.operators.ranking import with_position
 from ledgerlake.sinks import write_table
 
@@ -45,6 +46,39 @@ SELECT seq, id, CASE WHEN id = 777 THEN 'Renamed product' ELSE name END AS name,
 FROM product_records
 """
 
+PRODUCT_SALES_REPORT_SQL = """
+WITH listed AS (
+  SELECT id, arg_max({'n': name, 'q': quantity, 'p': price}, seq) AS latest, COUNT(*) AS records
+  FROM product_records WHERE id IS NOT NULL GROUP BY id),
+sold AS (
+  SELECT ProductID, COUNT(*) AS lines, COUNT(DISTINCT OrderID) AS orders,
+         COALESCE(SUM(CASE WHEN isnan(UnitPrice) OR isnan(Discount) THEN NULL
+                           ELSE UnitPrice * Quantity * (1 - Discount) END), 0.0) AS Total
+  FROM order_lines GROUP BY ProductID)
+SELECT COALESCE(id, ProductID) AS ProductID, latest.n AS name, latest.q AS quantity,
+       latest.p AS price, COALESCE(records, 0) AS records, COALESCE(lines, 0) AS lines,
+       COALESCE(orders, 0) AS orders, COALESCE(Total, 0.0) AS Total
+FROM listed FULL JOIN sold ON id = ProductID
+"""
+
+
+def sales_report(products: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every product, listed or sold: its latest record, number of lines and orders, and revenue.
+
+    Unsold products have zero lines, orders and Total; unlisted ones have zero records and no
+    name, quantity or price. Both tables are reduced to a row per product before they meet.
+    """
+    listed = (products.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("ProductID"))
+              .agg(F.max_by(F.struct("name", "quantity", "price"), "seq").alias("latest"),
+                   F.count("*").alias("records")))
+    sold = lines.groupBy("ProductID").agg(
+        F.count("*").alias("lines"), F.countDistinct("OrderID").alias("orders"),
+        F.sum(line_total()).alias("Total"))
+    zero = [F.coalesce(n, F.lit(0)).alias(n) for n in ("records", "lines", "orders")]
+    return listed.join(sold, "ProductID", "full").select(
+        "ProductID", "latest.name", "latest.quantity", "latest.price", *zero,
+        F.coalesce("Total", F.lit(0.0)).alias("Total"))
+
 
 def sort_by_price(products: DataFrame) -> DataFrame:
     """All records, highest price first, nulls last, equal prices in insertion order.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.aggregates import customer_invoice_totals
 from ledgerlake.operators.ranking import check_count, first_rows
 from ledgerlake.sinks import write_table
+from ledgerlake.sources.sqlite import received_table
 
 CUSTOMER_TOTALS_SQL = """
 WITH spent AS (
@@ -67,6 +68,48 @@ HAVING COUNT(*) >= 10
 ORDER BY spend DESC NULLS LAST, country
 """
 
+# Tables of a branch store's database file, with the columns to read and their types.
+BRANCH_TABLES = {
+    "Customer": {"CustomerId": "bigint", "FirstName": "string", "LastName": "string",
+                 "Country": "string"},
+    "Invoice": {"InvoiceId": "bigint", "CustomerId": "bigint", "InvoiceDate": "string",
+                "BillingCountry": "string", "Total": "double"},
+    "InvoiceLine": {"InvoiceLineId": "bigint", "InvoiceId": "bigint", "TrackId": "bigint",
+                    "UnitPrice": "double", "Quantity": "bigint"},
+}
+
+# The first :n customers of each file by invoice total; a negative :n gives all.
+BRANCH_TOP_CUSTOMERS_SQL = """
+WITH spent AS (
+    SELECT db_id, CustomerId, SUM(Total) AS TotalPurchase
+    FROM {Invoice} WHERE CustomerId IS NOT NULL GROUP BY db_id, CustomerId),
+ranked AS (
+    SELECT db_id, CustomerId, FirstName || ' ' || LastName AS CustomerName, TotalPurchase,
+           ROW_NUMBER() OVER (PARTITION BY db_id
+                              ORDER BY ROUND(TotalPurchase, 2) DESC NULLS LAST, CustomerId) AS place
+    FROM spent JOIN {Customer} USING (db_id, CustomerId))
+SELECT db_id, CAST(place AS BIGINT) AS place, CustomerId, CustomerName, TotalPurchase
+FROM ranked WHERE :n < 0 OR place <= :n
+"""
+
+
+def query_branches(files: DataFrame, sql: str, args: Mapping[str, object] | None = None
+                   ) -> DataFrame:
+    """Run caller-written SQL over the tables in every received database file.
+
+    ``{Customer}``, ``{Invoice}`` and ``{InvoiceLine}`` name the tables, each with the file's
+    ``db_id``; see :func:`run_store_sql` for parameters. Tables that the SQL leaves out are
+    not read.
+    """
+    tables = {name: received_table(files, name, columns) for name, columns in BRANCH_TABLES.items()
+              if f"{{{name}}}" in sql}
+    return run_store_sql(files.sparkSession, sql, tables, args)
+
+
+def branch_top_customers(files: DataFrame, n: int = 10) -> DataFrame:
+    """Each file's first ``n`` customers by invoice total; 0 gives none, a negative n all."""
+    return query_branches(files, BRANCH_TOP_CUSTOMERS_SQL, {"n": check_count(n, "N")})
+
 
 def customer_totals(customers: DataFrame, invoices: DataFrame) -> DataFrame:
     """(CustomerId, CustomerName, invoices, TotalPurchase) per customer with invoices."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,15 +83,18 @@ def reply_contents(replies: DataFrame) -> DataFrame:
                           reply_problem().alias("error"))
 
 
-def check_requests(requests: DataFrame, languages: DataFrame) -> DataFrame:
+def check_requests(requests: DataFrame, languages: DataFrame, others: Sequence[str] = ()
+                   ) -> DataFrame:
     """(request_id, src, dest, status, text) with codes normalised and unsendable ones marked.
 
+    Columns of ``requests`` named in ``others`` follow unchanged.
+
     status is the first of 'no_text', 'bad_src', 'bad_dest' that applies, else 'ok'.
     """
     offered = languages.where(F.col("offered")).select(
         F.lower(F.col("lang_code")).alias("code")).distinct()
     norm = requests.select(
-        "request_id", "text",
+        "request_id", "text", *others,
         normalise_code("src", DEFAULT_SRC).alias("src"),
         normalise_code("dest", DEFAULT_DEST).alias("dest"))
     src_ok = offered.select(F.col("code").alias("src"), F.lit(True).alias("src_ok"))
@@ -99,7 +104,7 @@ def check_requests(requests: DataFrame, languages: DataFrame) -> DataFrame:
               .when(F.col("src_ok").isNull(), F.lit("bad_src"))
               .when(F.col("dest_ok").isNull(), F.lit("bad_dest"))
               .otherwise(F.lit("ok")))
-    return joined.select("request_id", "src", "dest", status.alias("status"), "text")
+    return joined.select("request_id", "src", "dest", status.alias("status"), "text", *others)
 
 
 def split_checked_requests(requests: DataFrame, languages: DataFrame, root: str) -> DataFrame:

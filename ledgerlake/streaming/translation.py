@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.plans.translation import (merge_replies, outcome_store, translate_into,
                                           translated_store)
+from ledgerlake.plans.translation_memory import memory_store, translate_with_memory
 from ledgerlake.streaming import batch_name, start
 
 REPLY_DDL = ("reply_id bigint, request_id bigint, attempt int, received_at timestamp, "
@@ -50,3 +51,21 @@ def translation_stream(spark: SparkSession, languages: DataFrame, source: str, c
         translate_into(store, batch, languages, make_send, batch_name(checkpoint, batch_id))
 
     return start(requests.writeStream.foreachBatch(translate), checkpoint, until_caught_up)
+
+
+def memory_stream(spark: SparkSession, languages: DataFrame, source: str, checkpoint: str,
+                  table_root: str, make_send, until_caught_up: bool = True, schema=None,
+                  body: Column | None = None) -> StreamingQuery:
+    """Translate request files landing in ``source``, reusing every translation stored before.
+
+    Requests must land in the order of requested_at. All files that have landed form one
+    batch, so their own order does not matter. Another stream may go on with the same table.
+    """
+    requests = spark.readStream.schema(schema or REQUEST_DDL).parquet(source)
+    store = memory_store(spark, table_root)
+
+    def translate(batch: DataFrame, batch_id: int) -> None:
+        translate_with_memory(store, batch, languages, make_send, batch_name(checkpoint, batch_id),
+                              body)
+
+    return start(requests.writeStream.foreachBatch(translate), checkpoint, until_caught_up)
