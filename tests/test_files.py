@@ -18,7 +18,6 @@ from support import assert_close_rows, rows_of
 from ledgerlake import jobs
 from ledgerlake.plans import files as file_plans
 from ledgerlake.sources import sales_files as sf
-from ledgerlake.sources.workbook import workbook_records
 
 COLS = ("OrderID", "ProductID", "UnitPrice", "Quantity", "Discount")
 INTS = {"OrderID", "ProductID", "Quantity"}
@@ -37,6 +36,35 @@ def parse(text, integer):
     return None, True
 
 
+def worksheet(content):
+    """(row number, {column letters: (is text, value)}) of the first listed sheet."""
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        links = ET.fromstring(book.read("xl/_rels/workbook.xml.rels"))
+
+        def part(wanted):
+            target = next(link.get("Target") for link in links if wanted(link))
+            name = target[1:] if target.startswith("/") else f"xl/{target}"
+            return ET.fromstring(book.read(name))
+
+        first = ET.fromstring(book.read("xl/workbook.xml")).find(".//{*}sheet")
+        sheet_id = next(v for k, v in first.attrib.items() if k.endswith("}id"))
+        sheet = part(lambda link: link.get("Id") == sheet_id)
+        shared = []
+        if any(link.get("Type").endswith("/sharedStrings") for link in links):
+            shared = ["".join(t.text or "" for t in item.iterfind(".//{*}t"))
+                      for item in part(lambda link: link.get("Type").endswith("/sharedStrings"))]
+    for row in sheet.iterfind(".//{*}row"):
+        cells = {}
+        for cell in row.iterfind(".//{*}c"):
+            kind, value = cell.get("t"), cell.findtext("{*}v")
+            if kind == "s" and value is not None:
+                value = shared[int(value)]
+            elif kind == "inlineStr":
+                value = "".join(t.text or "" for t in cell.iterfind(".//{*}t"))
+            cells[cell.get("r").rstrip("0123456789")] = (kind in ("s", "inlineStr", "str"), value)
+        yield int(row.get("r")), cells
+
+
 def brute_force(content: bytes, fmt: str):
     """None when unreadable, else a list of (record_no, kept, values, bad)."""
     out = []
@@ -115,20 +143,26 @@ def brute_force(content: bytes, fmt: str):
         return out
     if fmt == "xlsx":
         try:
-            records = list(workbook_records(content)) if content else None
-        except Exception:
-            return None
-        if records is None:
+            rows = dict(worksheet(content))
+        except (zipfile.BadZipFile, ET.ParseError, KeyError):
             return None
-        for no, raw, invalid in records:
-            values, bad = {}, bool(invalid)
+        places = {text: at for at, (_, text) in reversed(rows.pop(1, {}).items())}
+        for number, cells in rows.items():
+            if not cells:
+                continue
+            values, bad = {}, False
             for c in COLS:
-                if raw[c] is None or c in invalid:
+                is_text, value = cells.get(places.get(c), (True, None))
+                if value is None or is_text and value in TOKENS:
                     values[c] = None
-                else:
-                    values[c], b = parse(raw[c], c in INTS)
+                elif is_text or c not in INTS:
+                    values[c], b = parse(value, c in INTS)
                     bad = bad or b
-            out.append((no, True, values, bad))
+                else:
+                    whole = float(value).is_integer()
+                    values[c] = int(float(value)) if whole else None
+                    bad = bad or not whole
+            out.append((number - 1, True, values, bad))
         return out
     raise AssertionError(fmt)
 
@@ -342,6 +376,16 @@ def test_workbook_layouts(spark):
     assert summary == {1: (True, 1, 1), 2: (False, 0, 0)}
 
 
+def test_rows_of_cells_without_values_are_records(spark):
+    rows = ('<row r="1"><c r="A1" t="s"><v>0</v></c></row><row r="2"><c r="A2"/></row><row r="3"/>'
+            '<row r="4"><c r="C4" s="1"/></row><row r="5"><c r="A5"><v>7</v></c></row>')
+    book = _workbook([("Sales", rows)], [0], ["OrderID"])
+    files = spark.createDataFrame(
+        [(1, "w.xlsx", "xlsx", datetime(2024, 1, 1), bytearray(book))],
+        "file_id bigint, path string, format string, modified_at timestamp, content binary")
+    assert [r[1:3] for r in rows_of(file_plans.xlsx_scan(files))] == [(1, None), (3, None), (4, 7)]
+
+
 def test_damaged_files_are_quarantined_not_fatal(spark):
     # Made-up damaged inputs: a workbook whose string index is not a number, and a
     # CSV whose unclosed quote runs to the end of the file.

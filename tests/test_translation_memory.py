@@ -5,6 +5,9 @@ from __future__ import annotations
 import json
 import os
 
+from pyspark import TaskContext
+
+from ledgerlake.plans.translation import translate
 from ledgerlake.plans.translation_memory import (memory_store, remembered_outcomes,
                                                  translate_with_memory)
 from support import rows_of
@@ -49,3 +52,15 @@ def test_batches_do_not_change_the_outcome(spark, tmp_path):
         assert sorted(rows_of(remembered_outcomes(store))) == WANTED
         with open(calls) as log:
             assert sorted(log.read().split()) == ["hello", "hello", "shaky", "shaky"]
+
+
+def test_calls_spread_over_the_requested_tasks(spark):
+    def make_send():
+        task = TaskContext.get().partitionId()
+        return lambda body: json.dumps({"choices": [{"message": {"content": str(task)}}]})
+
+    languages = spark.createDataFrame([("en", True), ("vi", True)], "lang_code string, offered boolean")
+    requests = spark.range(80).selectExpr("id AS request_id", "concat('text ', id % 40) AS text",
+                                          "'en' AS src", "'vi' AS dest")
+    rows = translate(requests, languages, make_send, tasks=4).collect()
+    assert len(rows) == 80 and {r.translation for r in rows} == {"0", "1", "2", "3"}
