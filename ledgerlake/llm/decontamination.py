@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.columns import set_aside
 from ledgerlake.llm.words import (LETTERS_AND_DIGITS, ascii_lower, chunks, column_bytes,
                                   word_hashes, word_spans)
 from ledgerlake.session import work_folder
@@ -256,7 +257,8 @@ def without_benchmark_texts(docs: DataFrame, benchmark: DataFrame, text: str = "
     The verdict depends on the text alone, so rows are matched by a 128-bit text digest and
     null or repeated keys do no harm.
     """
+    docs, restore = set_aside(docs, text)
     digest = F.md5(F.col(text).cast("string"))
     hits = search(indexed(docs.select(digest.alias("digest"), text), "digest", text), benchmark, slack=0)
     found = hits.where(F.size("spans") > 0).select(F.col("key").alias("_digest")).distinct()
-    return docs.join(found, digest == F.col("_digest"), "left_anti")
+    return restore(docs.join(found, digest == F.col("_digest"), "left_anti"))

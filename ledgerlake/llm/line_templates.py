@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.columns import set_aside
 from ledgerlake.llm.words import (BLANK_SEPARATED, RunHasher, chunks, column_bytes, mix, word_hashes,
                                   word_spans)
 from ledgerlake.session import work_folder
@@ -106,6 +107,7 @@ def without_template_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
     all rows: a text may become empty, and a null text stays null. Rows that repeat a key and
     text are treated alike; a null key is no different from others.
     """
+    docs, restore = set_aside(docs, key, text)
     row_key = F.unhex(F.md5(F.concat_ws("\0", F.coalesce(F.col(key).cast("string"), F.lit("")),
                                         F.col(text).cast("string"))))
     keyed = docs.withColumn("_row", row_key)
@@ -117,8 +119,8 @@ def without_template_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
     rest = F.when(F.col("_lines").isNull(), F.col(text)).otherwise(F.array_join(F.filter(
         F.transform(F.split(text, "\n"), lambda line, i: F.when(
             ~F.array_contains("_lines", i), line)), lambda line: line.isNotNull()), "\n"))
-    return keyed.join(dropped, "_row", "left").withColumns({
-        text: rest, "n_lines_dropped": F.coalesce(F.size("_lines"), F.lit(0))}).drop("_row", "_lines")
+    return restore(keyed.join(dropped, "_row", "left").withColumns({
+        text: rest, "n_lines_dropped": F.coalesce(F.size("_lines"), F.lit(0))}).drop("_row", "_lines"))
 
 
 def line_template_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.columns import set_aside
 from ledgerlake.tables import read_table
 
 # Documents of a source are ordered bucket by bucket, so no task sums up a whole source.
@@ -80,6 +81,7 @@ def mix(docs: DataFrame, schedule: DataFrame, key: str = "doc_id", text: str = "
     has no words; a null source is a source of its own. The order hangs on the keys alone, so
     reruns agree; rows with one key are ordered by size.
     """
+    docs, restore = set_aside(docs, key, text, source)
     sized = docs.withColumns({
         "mix_size": word_count(text), "source_key": _source_key(source),
         "mix_order": F.xxhash64(F.col(key))}).withColumn(
@@ -100,8 +102,8 @@ def mix(docs: DataFrame, schedule: DataFrame, key: str = "doc_id", text: str = "
             pass -> pass * source_size + bucket_start + in_bucket + mix_size / 2), at -> at < target),
         at -> transform(filter(curve, c -> at / target * share <= (c.before + c.share) * (1 + 1e-12)),
             c -> least(1D, c.since + (at / target * share - c.before) / c.share * c.length))[0])""")
-    return placed.join(starts, ["source_key", "mix_bucket"]).withColumn("positions", positions).select(
-        *docs.columns, "mix_size", "source_size", "target", "positions")
+    return restore(placed.join(starts, ["source_key", "mix_bucket"]).withColumn("positions", positions).select(
+        *docs.columns, "mix_size", "source_size", "target", "positions"))
 
 
 def in_training_order(mixed: DataFrame) -> DataFrame:

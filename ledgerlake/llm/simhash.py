@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.columns import set_aside
 from ledgerlake.llm.components import component_roots
 from ledgerlake.session import work_folder
 from ledgerlake.sinks import write_table
@@ -182,10 +183,14 @@ def near_duplicate_groups(docs: DataFrame, keys: list[str], text: str = "text",
     distinct = write_table(prints.groupBy("fingerprint").agg(F.min(order).alias("least")),
                            work_folder(spark, "distinct-fingerprints"))
     roots = component_roots(near_links(distinct.select("fingerprint"), radius))
-    rooted = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
-        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
+    rooted = write_table(distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
+        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")),
+        work_folder(spark, "rooted-fingerprints"))
+    # Stored minima leave the join free to split a group of very many fingerprints.
+    first = write_table(rooted.groupBy("root").agg(F.min("least").alias("first")),
+                        work_folder(spark, "first-documents"))
     groups = write_table(
-        rooted.join(rooted.groupBy("root").agg(F.min("least").alias("first")), "root").select(
+        rooted.join(first, "root").select(
             "fingerprint", F.struct(*(F.col(f"first.{k}") for k in keys)).alias("group")),
         work_folder(spark, "fingerprint-groups"))
     return prints.join(groups, "fingerprint").select(*keys, "fingerprint", "group")
@@ -204,8 +209,9 @@ def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "t
 
     Of repeated rows one stays; a null key counts as largest.
     """
+    docs, restore = set_aside(docs, key, text)
     marked = docs.withColumn("_digest", F.md5(F.concat_ws(
         "\\0", F.coalesce(F.col(key).cast("string"), F.lit("")), F.col(text).cast("string"))))
     groups = near_duplicate_groups(marked, [key, "_digest"], text, shingle, radius)
     first = groups.select(F.col("group._digest").alias("_digest")).distinct()
-    return marked.join(first, "_digest").dropDuplicates(["_digest"]).select(*docs.columns)
+    return restore(marked.join(first, "_digest").dropDuplicates(["_digest"]).select(*docs.columns))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from ledgerlake.llm.columns import set_aside
 from ledgerlake.llm.words import BLANK_SEPARATED, chunks, column_bytes, mix, word_hashes, word_spans
 from ledgerlake.tables import read_table
 
@@ -154,9 +155,9 @@ def score_quality(docs: DataFrame, model: Model, text: str = "text", score: str
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(np.concatenate(scores or [[]]))],
                                              [*batch.schema.names[1:], score])
 
-    kept = docs.drop(score)
-    schema = StructType([*kept.schema.fields, StructField(score, DoubleType())])
-    return kept.select(F.col(text).cast("string").alias("_text"), *kept.columns).mapInArrow(run, schema)
+    docs, restore = set_aside(docs, text)
+    schema = StructType([*docs.schema.fields, StructField(score, DoubleType())])
+    return restore(docs.select(F.col(text).cast("string").alias("_text"), *docs.columns).mapInArrow(run, schema))
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,4 +169,6 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_junk(docs: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text is likelier clean than junk, unchanged."""
-    return score_quality(docs, learn_quality(docs, text), text, "_quality").where("_quality >= 0.5").drop("_quality")
+    docs, restore = set_aside(docs, text)
+    scored = score_quality(docs, learn_quality(docs, text), text, "_quality")
+    return restore(scored.where("_quality >= 0.5").drop("_quality"))

@@ -9,7 +9,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import decontamination, line_templates, mixing, quality_rules, simhash, substrings
+from ledgerlake.llm import (decontamination, line_templates, mixing, quality_rules, simhash, substrings,
+                            weak_labels)
 
 DOCS = "doc_id long, text string, source string, items string, shard string"
 
@@ -190,3 +191,25 @@ def test_rules_find_a_planted_threshold(spark):
     found = table.withColumn("rule", quality_rules.decision_list(rules))
     assert found.where("bad = (rule > 0)").count() > 1900
     assert quality_rules.learn_rules(table.limit(0)) == []
+
+
+def test_extra_columns_keep_their_names_and_values(spark):
+    docs, data, _ = made_up_docs(spark)
+    names = ["_digest", "_row", "_lines", "_text", "_quality", "_extra_0", "share", "Curve", "source_key",
+             "mix_bucket", "in_bucket", "fingerprint", "a.b"]
+    docs = docs.drop("items", "shard").where("doc_id IS NOT NULL").distinct().withColumns(
+        {n: F.concat(F.lit(f"{n} "), "doc_id") for n in names})
+    replaced = docs.withColumns({n: F.lit("old") for n in ("Target", "positions", "n_lines_dropped")})
+    benchmark = spark.createDataFrame([(1, "never seen")], "item_id long, text string")
+    schedule = mixing.cycling_weights(docs)
+    for result, rows in [
+            (decontamination.without_benchmark_texts(docs, benchmark), len(data)),
+            (simhash.without_near_duplicates(docs), None),
+            (weak_labels.without_junk(docs), None),
+            (line_templates.without_template_lines(replaced), len(data)),
+            (mixing.mix(replaced, schedule), len(data))]:
+        found = result.collect()
+        assert found and rows in (None, len(found))
+        assert len({c.lower() for c in result.columns}) == len(result.columns)
+        assert all(r[n] == f"{n} {r.doc_id}" for r in found for n in names)
+    assert {r.target for r in mixing.mix(replaced, schedule).select("target").collect()} != {"old"}
