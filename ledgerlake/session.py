@@ -26,6 +26,8 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     # Lets Python data sources (the SQLite reader) filter rows at the source.
     "spark.sql.python.filterPushdown.enabled": "true",
+    # A service reply that repeats a key is still read; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -35,10 +35,11 @@ def test_json_with_nan_gives_no_rows(spark):
 
 def test_reply_must_be_one_json_object(spark):
     good = '{"choices": [{"message": {"content": "xin chào"}}]}'
-    bodies = [good, f" {good}\n", f"{good} trailing", f"{good},{good}", f"[{good}]", "", None]
+    repeated = '{"choices": [], "choices": [{"message": {"content": "xin chào"}}]}'
+    bodies = [good, f" {good}\n", repeated, f"{good} trailing", f"{good},{good}", f"[{good}]", "", None]
     rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
     got = [r[0] for r in rows.orderBy("i").select(reply_content()).collect()]
-    assert got == ["xin chào", "xin chào", None, None, None, None, None]
+    assert got == ["xin chào"] * 3 + [None] * 5
 
 
 def test_reading_files_shuffles_no_content(spark):
