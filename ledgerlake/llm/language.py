@@ -35,15 +35,16 @@ def language_samples(labelled: DataFrame, text: str = "text", lang: str = "lang"
     empty text or a null language are left out.
     """
     rows = labelled.select(F.col(text).cast("string").alias("text"), F.col(lang).cast("string").alias("lang")
-                           ).where("lang IS NOT NULL")
-    counts = rows.groupBy("lang").count().collect()  # as few rows as there are samples to return
+                           ).where("lang IS NOT NULL AND text != ''").withColumn("place", F.xxhash64("text"))
+    # As few rows as there are samples to return. Copies share a hash, so they count once here too.
+    counts = rows.groupBy("lang").agg(F.approx_count_distinct("place")).collect()
     if not counts:
         return {}
     likely = F.create_map(*(F.lit(x) for name, n in counts for x in (name, 4 * max_texts / n)))
     middle = F.substring("text", F.greatest(F.lit(1), ((F.length("text") - text_chars) / 2).cast("int")),
                          F.lit(text_chars))
-    # A limit on the hash, from the size of each language, leaves few rows to rank.
-    few = rows.where("text != ''").withColumn("place", F.xxhash64("text")).where(
+    # A limit on the hash, from the number of texts of each language, leaves few rows to rank.
+    few = rows.where(
         F.col("place") / 2.0 ** 64 + 0.5 <= likely[F.col("lang")])
     ranked = few.groupBy("lang", "place").agg(F.first(middle).alias("part")).withColumn(
         "rank", F.row_number().over(Window.partitionBy("lang").orderBy("place")))

@@ -23,6 +23,13 @@ def test_language_of_held_out_texts(spark, sf001):
     assert {r.best for r in language.identify_language(odd, {}, ["doc_id"]).collect()} == {"und"}
 
 
+def test_languages_of_many_copies_have_samples(spark):
+    names = [f"l{i}" for i in range(6)]
+    docs = spark.range(36_000).select(F.concat(F.lit("l"), F.col("id") % 6).alias("lang")).withColumn(
+        "text", F.concat(F.lit("text of "), "lang"))
+    assert language.language_samples(docs) == {n: f"text of {n}".encode() for n in names}
+
+
 def test_toxicity_of_held_out_texts(spark, sf001):
     rows = toxicity.toxicity_report(spark, sf001).join(read_table(spark, sf001, "labels"), "doc_id").collect()
     assert sum(r.predicted == r.toxic for r in rows) >= 0.92 * len(rows)
