@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import sqlite3
 
+import pyarrow as pa
 import pytest
 
 from ledgerlake.plans import store
+from ledgerlake.sources import sqlite
 from ledgerlake.sources.exports import read_export
 from ledgerlake.sources.sqlite import SQLiteReader, read_sqlite_table
 from support import rows_of
@@ -54,6 +56,35 @@ def test_other_sql_over_branch_files(branches):
     assert rows_of(store.query_branches(branches, sql, {"most": 5})) == [(1, 2, 3.0)]
 
 
+class _Files:
+    """Stands in for a table of files, to call the reader without Spark."""
+
+    def select(self, *names):
+        return self
+
+    def mapInArrow(self, read, schema):
+        return read
+
+
+def test_large_files_are_passed_on_in_parts_or_fail(monkeypatch):
+    content = _content("CREATE TABLE t (a INTEGER)", "INSERT INTO t VALUES (1), (2), (3)")
+    files = pa.RecordBatch.from_arrays([pa.array([7]), pa.array([bytes(content)])], ["db_id", "content"])
+    converted, column = [], sqlite._column
+    monkeypatch.setattr(sqlite, "BATCH_ROWS", 1)
+    monkeypatch.setattr(sqlite, "_column", lambda *args: converted.append(1) or column(*args))
+    read = sqlite.received_table(_Files(), "t", {"a": "bigint"})
+    rows = read(iter([files]))
+    assert next(rows).to_pylist() == [{"db_id": 7, "a": 1}] and len(converted) == 1
+    assert [r.to_pylist()[0]["a"] for r in rows] == [2, 3]
+
+    def too_large(*args):
+        raise MemoryError
+
+    monkeypatch.setattr(sqlite, "_column", too_large)
+    with pytest.raises(MemoryError):
+        list(read(iter([files])))
+
+
 def test_filters_give_the_same_rows_inside_and_outside_sqlite(spark, tmp_path):
     path = str(tmp_path / "mixed.sqlite")
     (tmp_path / "mixed.sqlite").write_bytes(_content(
