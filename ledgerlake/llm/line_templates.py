@@ -5,8 +5,8 @@ At a leaf, a place where most lines have the same word is fixed and any other pl
 variable field; words with digits count as variable throughout. A line that recurs word for
 word is a template without fields. Lines of templates that recur across documents go.
 
-Documents that are copies of each other count once: a recurring line must stand beside
-different other lines.
+A recurring line must stand on different pages. A page is told by the lines that only it
+has. Copies and near copies have hardly any such lines; each group of them is one page.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.columns import set_aside
+from ledgerlake.llm.simhash import near_duplicate_groups
 from ledgerlake.llm.words import (BLANK_SEPARATED, RunHasher, chunks, column_bytes, mix, word_hashes,
                                   word_spans)
 from ledgerlake.session import work_folder
@@ -26,6 +27,9 @@ from ledgerlake.sinks import write_table
 from ledgerlake.tables import read_table
 
 LEADING_WORDS = 3
+OWN_SHARE = 0.1  # of its words that a page must have in lines of its own, or it counts as a copy
+MARK_WORDS = 5
+_MARKS = [np.uint64(0x9E3779B97F4A7C15 * i % 2**64) for i in range(1, 5)]
 _DIGIT = np.zeros(256, bool)
 _DIGIT[0x30:0x3A] = True
 _FIELD = np.uint64(1)  # stands for the hash of a variable field
@@ -53,54 +57,83 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 (tails - heads).astype(np.uint64))
             whole, row = RunHasher(hashes)(heads, tails), row[heads]
 
-            # The smallest hash among the document's other lines stands for what surrounds a line.
-            owners = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]]))
-            spread = np.repeat(np.arange(len(owners)), np.diff(np.append(owners, len(row))))
-            least = np.minimum.reduceat(whole, owners)[spread]
-            second = np.minimum.reduceat(np.where(whole == least, _NONE, whole), owners)[spread]
-            beside = np.where(whole == least, second, least)
+            # Nearly equal lines share most of their marks: the smallest hashes of a few words in a row.
+            at = np.arange(len(starts))
+            last = np.repeat(tails, tails - heads)
+            runs = RunHasher(hashes)(at, np.minimum(at + MARK_WORDS, last))
+            short = at + MARK_WORDS > last
+            short[heads] = False
+            marks = np.stack([np.minimum.reduceat(np.where(short, _NONE, mix(runs ^ m)), heads)
+                              for m in _MARKS], axis=1).ravel()
             words = (hashes >> np.uint64(48)).astype(np.uint16).view(np.int16)
             yield pa.RecordBatch.from_arrays(
                 [keys.take(pa.array(row)), pa.array(line[heads].astype(np.int32)),
-                 *(pa.array(x.view(np.int64)) for x in (leaf, whole, beside)),
+                 *(pa.array(x.view(np.int64)) for x in (leaf, whole)),
+                 pa.ListArray.from_arrays(np.arange(0, len(marks) + 1, len(_MARKS), dtype=np.int32),
+                                          pa.array(marks.view(np.int64))),
                  pa.ListArray.from_arrays(np.append(heads, len(starts)).astype(np.int32), pa.array(words))],
-                ["row_key", "line", "leaf", "whole", "beside", "words"])
+                ["row_key", "line", "leaf", "whole", "marks", "words"])
 
 
-def _recurring(lines: DataFrame, by: str, min_documents: int, min_share: float) -> DataFrame:
-    """Values of ``by`` that stand beside enough different lines, and beside no few over and over."""
-    return lines.groupBy(by, "beside").agg(F.count("*").alias("n")).groupBy(by).agg(
-        F.count("*").alias("different"), F.sum("n").alias("n")).where(
-        (F.col("different") >= min_documents) & (F.col("different") >= min_share * F.col("n")))
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    return write_table(df, work_folder(df.sparkSession, name))
 
 
-def template_lines(lines: DataFrame, min_documents: int = 10, min_share: float = 0.25) -> DataFrame:
-    """``row_key`` and ``line`` of all lines whose template recurs in ``min_documents`` documents."""
-    spark = lines.sparkSession
+def _pages(lines: DataFrame, texts: DataFrame, min_documents: int) -> DataFrame:
+    """``row_key`` of every text with lines, and the ``page`` it is or is a copy of."""
+    distinct = _stored(lines.groupBy("whole").agg(F.count("*").alias("n"), F.first("marks").alias("marks")),
+                       "distinct-lines")
+    marks = distinct.select("whole", "n", F.explode("marks").alias("mark"))
+    common = _stored(marks.groupBy("mark").agg(F.sum("n").alias("n")).where(
+        F.col("n") >= min_documents).select("mark"), "common-marks")
+    shared = _stored(marks.join(common, "mark", "left_semi").select("whole").distinct().withColumn(
+        "shared", F.lit(True)), "shared-lines")
+    own = F.col("shared").isNull()
+    pages = _stored(lines.select("row_key", "whole", F.size("words").alias("width")).join(
+        shared, "whole", "left").groupBy("row_key").agg(
+            F.min(F.when(own, F.col("whole"))).alias("page"),
+            (F.sum(F.when(own, F.col("width")).otherwise(0)) >= OWN_SHARE * F.sum("width")).alias("is_own")),
+        "text-pages")
+    copies = texts.join(pages.where("NOT is_own"), "row_key", "left_semi").select("row_key", "text")
+    groups = near_duplicate_groups(copies, ["row_key"]).select(
+        "row_key", F.xxhash64("group.row_key").alias("page")).distinct()
+    return pages.where("is_own").select("row_key", "page").unionByName(groups)
 
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        return write_table(df, work_folder(spark, name))
 
-    repeated = stored(_recurring(lines, "whole", min_documents, min_share).select("whole"), "repeated-lines")
-    exact = lines.join(repeated, "whole").select("row_key", "line")
+def _recurring(lines: DataFrame, by: str, min_documents: int) -> DataFrame:
+    """Values of ``by`` that stand on at least ``min_documents`` different pages."""
+    return lines.select(by, "page").distinct().groupBy(by).count().where(
+        F.col("count") >= min_documents).select(by)
 
-    leaves = stored(_recurring(lines, "leaf", min_documents, min_share).select("leaf", "n"), "line-leaves")
-    inside = stored(lines.join(leaves, "leaf").join(repeated, "whole", "left_anti"), "leaf-lines")
+
+def template_lines(lines: DataFrame, texts: DataFrame, min_documents: int = 10) -> DataFrame:
+    """``row_key`` and ``line`` of all lines whose template recurs on ``min_documents`` pages.
+
+    ``texts`` has the ``row_key`` and ``text`` that the lines are from.
+    """
+    leaves = _stored(lines.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf"),
+                     "line-leaves")
+    candidates = _stored(lines.drop("marks").join(leaves, "leaf").join(
+        _pages(lines, texts, min_documents), "row_key"), "leaf-lines")
+    repeated = _stored(_recurring(candidates, "whole", min_documents), "repeated-lines")
+    exact = candidates.join(repeated, "whole").select("row_key", "line")
+
+    inside = candidates.join(repeated, "whole", "left_anti")
     sizes = inside.groupBy("leaf").agg(F.count("*").alias("lines"), F.first(F.size("words")).alias("width"))
     fixed = inside.select("leaf", F.posexplode("words").alias("place", "word")).groupBy(
         "leaf", "place", "word").count()
     # Enough fixed places must be left for the template to mean anything.
-    templates = stored(
+    templates = _stored(
         fixed.join(sizes, "leaf").where("2 * count > lines").groupBy("leaf").agg(
             F.collect_list(F.struct("place", "word")).alias("fixed"), F.first("width").alias("width"))
         .where(f"size(fixed) > {LEADING_WORDS} AND 2 * size(fixed) > width").drop("width"), "line-templates")
     fitting = inside.join(templates, "leaf").where("forall(fixed, f -> words[f.place] = f.word)")
-    general = stored(_recurring(fitting, "leaf", min_documents, min_share).select("leaf"), "general-templates")
+    general = _stored(_recurring(fitting, "leaf", min_documents), "general-templates")
     return exact.unionByName(fitting.join(general, "leaf").select("row_key", "line"))
 
 
 def without_template_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                           min_documents: int = 10, min_share: float = 0.25) -> DataFrame:
+                           min_documents: int = 10) -> DataFrame:
     """``docs`` without the lines of recurring templates; adds ``n_lines_dropped``.
 
     Lines end at line feeds. All other lines, blank ones included, stay as they are, and so do
@@ -111,10 +144,11 @@ def without_template_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
     row_key = F.unhex(F.md5(F.concat_ws("\0", F.coalesce(F.col(key).cast("string"), F.lit("")),
                                         F.col(text).cast("string"))))
     keyed = docs.withColumn("_row", row_key)
-    lines = write_table(keyed.select("_row", F.col(text).cast("string")).mapInArrow(
-        _line_rows, "row_key binary, line int, leaf long, whole long, beside long, words array<smallint>"),
+    texts = keyed.select(F.col("_row").alias("row_key"), F.col(text).cast("string").alias("text"))
+    lines = write_table(texts.mapInArrow(
+        _line_rows, "row_key binary, line int, leaf long, whole long, marks array<long>, words array<smallint>"),
         work_folder(docs.sparkSession, "text-lines"))
-    dropped = template_lines(lines, min_documents, min_share).groupBy(F.col("row_key").alias("_row")).agg(
+    dropped = template_lines(lines, texts, min_documents).groupBy(F.col("row_key").alias("_row")).agg(
         F.collect_set("line").alias("_lines"))
     rest = F.when(F.col("_lines").isNull(), F.col(text)).otherwise(F.array_join(F.filter(
         F.transform(F.split(text, "\n"), lambda line, i: F.when(

@@ -149,6 +149,27 @@ def test_lines_recurring_across_documents_go(spark):
     assert line_templates.without_template_lines(empty(spark)).count() == 0
 
 
+def test_blocks_of_boilerplate_go_and_copied_pages_stay(spark):
+    rng = random.Random(3)
+
+    def prose(words):
+        return " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(words))
+
+    footer = [prose(6) for _ in range(5)]
+    pages = [[prose(12)] for _ in range(100)]
+    copied, edited = [prose(30) for _ in range(4)], [prose(150) for _ in range(2)]
+    near = []
+    for _ in range(60):  # one word of one line differs
+        lines = [line.split() for line in edited]
+        lines[rng.randrange(2)][rng.randrange(150)] = prose(1)
+        near.append([" ".join(line) for line in lines])
+    bodies = [*pages, *[copied] * 600, *near]
+    docs = spark.createDataFrame([(i, "\n".join(b + footer)) for i, b in enumerate(bodies)],
+                                 "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r.text for r in line_templates.without_template_lines(docs).collect()}
+    assert got == {i: "\n".join(b) for i, b in enumerate(bodies)}
+
+
 def test_mix_meets_targets(spark):
     docs, data, _ = made_up_docs(spark, 400)
     schedule = spark.createDataFrame(
