@@ -33,10 +33,12 @@ def _json_object(body: Column) -> Column:
     """``body`` as a VARIANT if all of it is one JSON object, else null.
 
     The parser stops at the end of the first value. Within brackets, anything that follows
-    makes the text invalid or gives a second element.
+    makes the text invalid or gives a second element, but for a closing bracket; within
+    braces, that is invalid too.
     """
     listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    named = F.try_parse_json(F.concat(F.lit('{"x":'), body, F.lit("}")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull() & named.isNotNull()
     return F.when(body.rlike(r"\A[ \t\r\n]*\{") & alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 

@@ -51,7 +51,7 @@ def top_products(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
 
 
 def approx_top_products(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
-    """Top-k products by revenue in one scan of the lines."""
+    """About the top-k products by revenue, from summaries of fixed size."""
     return order_plans.approx_top_products(_lines(spark, folder), k)
 
 
@@ -77,6 +77,11 @@ def order_total_bands(spark: SparkSession, folder: str) -> DataFrame:
     return order_plans.order_total_bands(_lines(spark, folder))
 
 
+def order_total_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact quantiles of order totals."""
+    return order_plans.order_total_quantiles(_lines(spark, folder))
+
+
 def order_lines_distinct(spark: SparkSession, folder: str) -> DataFrame:
     """Sales lines with exact repeats removed."""
     return order_plans.distinct_lines(_lines(spark, folder))

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.sales import line_total, present
 from ledgerlake.operators.aggregates import order_totals, product_totals, with_line_total
 from ledgerlake.operators.grouped import reduce_groups
+from ledgerlake.operators.heavy_hitters import heavy_hitters
+from ledgerlake.operators.ranges import exact_quantiles, range_totals
 from ledgerlake.operators.ranking import check_count, check_number, top_k
 from ledgerlake.sinks import path_exists, write_table
 
@@ -95,6 +97,17 @@ FROM bands LEFT JOIN totals ON Total BETWEEN lo AND hi
 GROUP BY band, lo, hi
 """
 
+DEFAULT_SHARES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
+
+ORDER_TOTAL_QUANTILES_SQL = f"""
+WITH ranked AS (
+    SELECT Total, row_number() OVER (ORDER BY Total) AS place, COUNT(*) OVER () AS n
+    FROM ({ORDER_TOTALS_SQL}) t
+), shares AS (SELECT unnest([{", ".join(map(str, DEFAULT_SHARES))}]::DECIMAL(4, 3)[]) AS share)
+SELECT CAST(share AS DOUBLE) AS share, place, Total
+FROM ranked JOIN shares ON place = greatest(1, CAST(ceil(share * n) AS BIGINT))
+"""
+
 
 def orders_in_range(lines: DataFrame, lo, hi, ascending: bool = True) -> DataFrame:
     """Orders whose total lies in [lo, hi], sorted by total then OrderID.
@@ -120,16 +133,18 @@ def top_products(lines: DataFrame, k: int = 3) -> DataFrame:
     return top_k(totals, [F.col("Total").desc(), F.col("ProductID").asc()], k)
 
 
-def approx_top_products(lines: DataFrame, k: int = 3) -> DataFrame:
-    """Top-k products by revenue in one scan of the lines.
+def approx_top_products(lines: DataFrame, k: int = 3, error: float = 0.01) -> DataFrame:
+    """Top-k products by revenue in one pass over the lines, with fixed memory in every task.
 
-    The scan feeds a partial hash aggregate, so each task ships one row per
-    product it saw, and TakeOrderedAndProject keeps k rows per task before the
-    final merge. The product dimension is small next to the line table, which
-    makes the exact per-product totals as cheap as a sketch here: the result
-    meets any relative error bound with zero error.
+    Reported totals are within ``error`` of the exact ones, and no product left out sells more
+    than the last one here by a larger share. Revenue spread too evenly for that is summed
+    exactly instead. Lines without a product are left out.
     """
-    return top_products(lines, k)
+    k = max(check_count(k, "k"), 0)
+    found = heavy_hitters(lines, "ProductID", line_total(), k, error)
+    if found is None:
+        return top_products(lines.where("ProductID IS NOT NULL"), k)
+    return lines.sparkSession.createDataFrame([(r.key, r.total) for r in found], "ProductID bigint, Total double")
 
 
 def line_totals(lines: DataFrame) -> DataFrame:
@@ -151,25 +166,31 @@ def order_total_bands(lines: DataFrame, bands: Sequence[tuple[str, float, float]
                       ) -> DataFrame:
     """Count and sum of order totals for each closed band; bands may overlap.
 
-    Each order is matched with its bands in place, and partial aggregates leave one row per
-    band and task.
+    The work doesn't grow with the number of orders times that of bands.
     """
     names = [name for name, _, _ in bands]
     if len(set(names)) != len(names):
         raise ValueError("band names must be unique")
     checked = [(str(n), check_number(lo, f"{n}.lo"), check_number(hi, f"{n}.hi"))
                for n, lo, hi in bands]
-    table = lines.sparkSession.createDataFrame(checked, "band string, lo double, hi double")
-    limits = F.array(*[F.struct(F.lit(n).alias("band"), F.lit(lo).alias("lo"), F.lit(hi).alias("hi"))
-                       for n, lo, hi in checked])
-    inside = F.filter(limits, lambda b: F.col("Total").between(b["lo"], b["hi"]))
-    sums = order_totals(lines).select("Total", F.explode(inside).alias("in")).groupBy(
-        F.col("in.band").alias("band")).agg(F.count("*").alias("orders"), F.sum("Total").alias("total"))
-    return table.join(sums, "band", "left").select(
-        "band", "lo", "hi", F.coalesce("orders", F.lit(0)).alias("orders"),
+    table = lines.sparkSession.createDataFrame(
+        [(i, *band) for i, band in enumerate(checked)], "id int, band string, lo double, hi double")
+    sums = range_totals(order_totals(lines), "Total", [(lo, hi) for _, lo, hi in checked])
+    return table.join(sums, "id", "left").select(
+        "band", "lo", "hi", F.coalesce("n", F.lit(0)).alias("orders"),
         F.coalesce("total", F.lit(0.0)).alias("total"))
 
 
+def order_total_quantiles(lines: DataFrame, shares: Sequence[float] = DEFAULT_SHARES) -> DataFrame:
+    """The order total at each share of all orders, to choose sensible bounds for a range.
+
+    ``place`` is the order's place by ascending total: the share of the number of orders,
+    rounded up, and at least 1. Totals are exact, and nothing is interpolated.
+    """
+    found = exact_quantiles(order_totals(lines), "Total", shares)
+    return lines.sparkSession.createDataFrame(found, "share double, place bigint, Total double")
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Lines with exact repeats removed; null equals null and NaN equals NaN."""
     return lines.dropDuplicates()

@@ -76,4 +76,5 @@ def json_records(content: bytes) -> Iterator[tuple[int, dict[str, str | None], l
 
 
 def _is_label(label: str) -> bool:
-    return label.isdigit() and str(int(label)) == label
+    """True for a row number as a decimal without leading zeros that fits a record number."""
+    return label.isascii() and label.isdigit() and len(label) < 19 and str(int(label)) == label
