@@ -141,6 +141,10 @@ def product_name_totals(files: DataFrame) -> DataFrame:
 
 # --- ingest ---------------------------------------------------------------------------
 
+MOST_BROADCAST = 1_000_000  # file ids, about 16 MB
+
+
+
 class SalesLineStore:
     """Accepted sales records of the latest delivery per path, kept batch by batch.
 
@@ -184,8 +188,13 @@ class SalesLineStore:
                    .select("path", "file_id", "modified_at",
                            F.lit(records_dir).alias("records_dir"))
                    .checkpoint(eager=True))
-        # Joined after reading, so that no file content is ever shuffled.
-        outcomes = sf.record_outcomes(files).join(winners.select("file_id"), "file_id", "left_semi")
+        wanted = winners.select("file_id")
+        if wanted.count() <= MOST_BROADCAST:
+            # Files that are not wanted are passed over before anything in them is read.
+            outcomes = sf.record_outcomes(files.join(F.broadcast(wanted), "file_id", "left_semi"))
+        else:
+            # Joined after reading, so that no file content is ever shuffled.
+            outcomes = sf.record_outcomes(files).join(wanted, "file_id", "left_semi")
         (outcomes.select(*INGEST_COLUMNS, "kind", "reason", "bad_columns",
                          F.when(F.col("accepted"), F.lit("accepted"))
                          .otherwise(F.lit("rejected")).alias("outcome"))

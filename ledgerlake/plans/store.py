@@ -92,6 +92,20 @@ SELECT db_id, CAST(place AS BIGINT) AS place, CustomerId, CustomerName, TotalPur
 FROM ranked WHERE :n < 0 OR place <= :n
 """
 
+CUSTOMER_SPEND_ALERTS_SQL = """
+WITH spent AS (
+    SELECT CustomerId, InvoiceId, InvoiceDate, COUNT(*) OVER w AS invoices,
+           COALESCE(SUM(CASE WHEN isnan(Total) THEN NULL ELSE Total END) OVER w, 0) AS TotalPurchase
+    FROM store_invoices WHERE CustomerId IS NOT NULL
+    WINDOW w AS (PARTITION BY CustomerId ORDER BY InvoiceDate, InvoiceId ROWS UNBOUNDED PRECEDING)
+), first AS (
+    SELECT *, row_number() OVER (PARTITION BY CustomerId ORDER BY InvoiceDate, InvoiceId) AS nth
+    FROM spent WHERE round(TotalPurchase, 2) > 100
+)
+SELECT CustomerId, FirstName || ' ' || LastName AS CustomerName, InvoiceId, InvoiceDate, invoices, TotalPurchase
+FROM first JOIN store_customers USING (CustomerId) WHERE nth = 1
+"""
+
 
 def query_branches(files: DataFrame, sql: str, args: Mapping[str, object] | None = None
                    ) -> DataFrame:

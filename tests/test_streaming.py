@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
 
 from support import assert_close_rows, rows_of
 from ledgerlake.operators.aggregates import order_totals
 from ledgerlake.plans.files import SalesLineStore
 from ledgerlake.streaming.order_totals import order_totals_stream, stored_totals
 from ledgerlake.streaming.sales_files import sales_files_stream
+from ledgerlake.streaming.spend_alerts import INVOICE_DDL, alert_store, spend_alerts_stream
 
 LINE_DDL = ("OrderID bigint, ProductID bigint, UnitPrice double, Quantity bigint, "
             "Discount double, OrderDate timestamp")
@@ -90,3 +92,34 @@ def test_superseded_folders_are_listed_not_removed(spark, tmp_path):
     assert any("/manifest/" in p for p in stale)
     assert all(os.path.exists(p.removeprefix("file:")) for p in stale)
     assert [r.file_id for r in store.accepted().collect()] == [2]
+
+
+def invoices_made_up():
+    """Invoices of a few customers in order of date and id, with gaps, refunds and one past the limit exactly."""
+    rng, rows, day = random.Random(9), [], datetime(2024, 1, 1)
+    for i in range(400):
+        day += timedelta(hours=rng.choice([0, 0, 5]))
+        total = rng.choice([None, float("nan"), -3.0, 0.1, 4.99, 12.5, 40.0])
+        rows.append((i, rng.choice([None, 1, 1, 1, *range(2, 40), 99]), day, "x", total))
+    return [*rows, (400, 50, day, "x", 100.0), (401, 51, day, "x", 100.01), (402, 51, day, "x", -100.0)]
+
+
+def test_spend_alerts_do_not_depend_on_how_invoices_arrive(spark, tmp_path):
+    rows = invoices_made_up()
+    customers = [(c, "Ann", None if c == 3 else f"No {c}") for c in [*range(1, 40), 50, 51]]
+    known, spent, want = dict((c, f"Ann No {c}" if last else None) for c, _, last in customers), {}, {}
+    for invoice, customer, day, _, total in rows:
+        n, sum_ = spent.get(customer, (0, 0.0))
+        sum_ += total if total and total == total else 0.0
+        spent[customer] = n + 1, sum_
+        if customer in known and customer not in want and round(sum_, 2) > 100:
+            want[customer] = (customer, known[customer], invoice, day, n + 1, round(sum_, 6))
+    assert len(want) > 3
+    people = spark.createDataFrame(customers, "CustomerId long, FirstName string, LastName string")
+    for cuts in ([0, 403], [0, 1, 150, 151, 300, 403]):
+        source, check, table = (str(tmp_path / f"{n}-{len(cuts)}") for n in ("source", "checkpoint", "table"))
+        for low, high in zip(cuts, cuts[1:]):
+            part = spark.createDataFrame(rows[low:high], INVOICE_DDL).repartition(3)
+            part.write.mode("append").parquet(source)
+            spend_alerts_stream(spark, people, source, check, table)
+        assert sorted(rows_of(alert_store(spark, table).current())) == sorted(want.values())
