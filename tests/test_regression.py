@@ -20,7 +20,7 @@ def test_gaps_are_filled_from_the_columns_present(spark):
     rows = [(i, *(None if g and i % 2 else math.nan if g else float(v) for v, g in zip(r, m, strict=True)), None, "x")
             for i, (r, m) in enumerate(zip(true, gap, strict=True))]
     table = spark.createDataFrame(rows, "id int, a double, b double, c double, d double, e double, pattern string")
-    filled = fill_from_others(table, ["a", "b", "c", "d", "e"])
+    filled = fill_from_others(table, ["a", "b", "c", "d", "e"], rounds=80, settled=1e-5)
     assert filled.columns == table.columns
     out = sorted(map(tuple, filled.collect()))
     assert all(r[5] is None and r[6] == "x" for r in out)
