@@ -69,12 +69,12 @@ def learn_rules(labelled: DataFrame, label: str = "bad", max_rows: int = 50_000,
     """SQL conditions, in order, each of which marks rows whose ``label`` is true.
 
     ``labelled`` has the columns of RATIOS and ``label``; rows with a null label are left
-    out. At most ``max_rows`` rows are learned from, those with the smallest hashes. Without
-    rows, or where no condition is precise enough, there are no rules.
+    out. Equal rows count once, with their number as weight. At most ``max_rows`` different
+    ones are learned from, those with the smallest hashes. Without rows, or where no condition is precise enough, there are no rules.
     """
     names = list(RATIOS)
-    sample = labelled.where(f"{label} IS NOT NULL").select(*names, label).orderBy(
-        F.xxhash64(*names)).limit(max_rows)
+    sample = labelled.where(f"{label} IS NOT NULL").groupBy(*names, label).agg(
+        F.count("*").alias("weight")).orderBy(F.xxhash64(*names), label).limit(max_rows)
     sample = write_table(sample, work_folder(labelled.sparkSession, "labelled-statistics"))
     steps = [i / bins for i in range(1, bins)]
     cuts = sample.agg(*(F.percentile_approx(n, steps, 1000).alias(n) for n in names)).first()
@@ -82,14 +82,14 @@ def learn_rules(labelled: DataFrame, label: str = "bad", max_rows: int = 50_000,
     binned = write_table(sample.select(
         F.col(label).alias("bad"), (F.pmod(F.xxhash64(*names), F.lit(3)) == 0).alias("held"),
         *(sum((F.when(F.col(n) >= e, 1).otherwise(0) for e in edges[n]), F.lit(0)).alias(n)
-          for n in names)),
+          for n in names), "weight"),
         work_folder(labelled.sparkSession, "binned-statistics"))
 
     def counts(rows: DataFrame) -> dict:
         """(feature, bin) -> [good, bad] over the growing rows."""
         found: dict = {}
-        for r in rows.where("NOT held").select(F.posexplode(F.array(*names)), "bad").groupBy(
-                "pos", "col", "bad").count().collect():
+        for r in rows.where("NOT held").select(F.posexplode(F.array(*names)), "bad", "weight").groupBy(
+                "pos", "col", "bad").agg(F.sum("weight").alias("count")).collect():
             found.setdefault((names[r["pos"]], r["col"]), [0, 0])[r["bad"]] = r["count"]
         return found
 
@@ -117,7 +117,7 @@ def learn_rules(labelled: DataFrame, label: str = "bad", max_rows: int = 50_000,
             break
         # Pruning: the shortest beginning of the rule that is most precise on held-out rows.
         tests = [" AND ".join("{} {} {}".format(*c) for c in grown[:n]) for n in range(1, len(grown) + 1)]
-        held = left.where("held").agg(*(F.count_if(F.expr(f"({t}) AND {side}"))
+        held = left.where("held").agg(*(F.coalesce(F.sum(F.expr(f"if(({t}) AND {side}, weight, 0)")), F.lit(0))
                                         for t in tests for side in ("bad", "NOT bad"))).first()
         scores = [_precision(held[2 * i], held[2 * i + 1]) for i in range(len(tests))]
         keep = scores.index(max(scores))

@@ -164,7 +164,7 @@ def without_shared_passages(docs: DataFrame, min_words: int = 50, key: str = "do
     met = write_table(runs.join(shared, "seed"), work_folder(spark, "passage-seeds"))
 
     agreed = met.where("alike AND id > first").select(
-        "id", "digest", "start", F.expr("shiftleft(1L, count) - 1").alias("mask"))
+        "id", "digest", "start", F.expr("shiftrightunsigned(-1L, 64 - count)").alias("mask"))
 
     # One document stands for all that have the same run.
     differing = met.where("NOT alike")

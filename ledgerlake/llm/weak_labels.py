@@ -122,8 +122,8 @@ def learn_quality(docs: DataFrame, text: str = "text", max_texts: int = 20_000)
 
     sample = docs.select(F.col(text).cast("string").alias("text")).where("text IS NOT NULL").withColumn(
         "place", F.xxhash64("text"))
-    # A cut-off by hash keeps the texts themselves out of any sort.
-    likely = 4 * max_texts / max(1, docs.count())
+    # A cut-off by hash keeps the texts themselves out of any sort. Copies share a hash, so they count once.
+    likely = 4 * max_texts / max(1, sample.agg(F.approx_count_distinct("place")).first()[0])
     chosen = sample.where(F.col("place") / 2.0 ** 64 + 0.5 <= likely).select("place").distinct().orderBy(
         "place").limit(max_texts).agg(F.max("place")).first()[0]
     if chosen is None:

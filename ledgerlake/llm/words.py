@@ -8,7 +8,6 @@ proportional to the column chunk handed in, and ``chunks`` bounds that.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -68,11 +67,17 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray):
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-@lru_cache(maxsize=4)
 def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    # Looked up by text, so that what a process keeps is not sent along with this function.
+    kept = globals().setdefault("_kept_powers", {})
+    if (base, size) in kept:
+        return kept[base, size]
+    if len(kept) == 4:
+        kept.clear()
     up, down = np.full(size, base, np.uint64), np.full(size, pow(base, -1, 1 << 64), np.uint64)
     up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+    kept[base, size] = np.multiply.accumulate(up), np.multiply.accumulate(down)
+    return kept[base, size]
 
 
 def mix(values: np.ndarray) -> np.ndarray:
