@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import json
 import re
 from itertools import takewhile
 
@@ -33,13 +34,21 @@ def test_json_with_nan_gives_no_rows(spark):
     assert [r.OrderID for r in sf.scan(files, "json").collect()] == [2]
 
 
+def test_odd_row_labels_cost_only_their_own_row(spark):
+    # Made-up labels: a superscript digit, one with a leading zero, and one too long for a number.
+    labels = {"0": 7, "\u00b2": 8, "01": 9, "9" * 5000: 10, "3": 11}
+    files = _files(spark, ("json", json.dumps({"OrderID": labels})))
+    assert sorted((r.record_no, r.OrderID) for r in sf.scan(files, "json").collect()) == [(1, 7), (4, 11)]
+
+
 def test_reply_must_be_one_json_object(spark):
     good = '{"choices": [{"message": {"content": "xin chào"}}]}'
     repeated = '{"choices": [], "choices": [{"message": {"content": "xin chào"}}]}'
-    bodies = [good, f" {good}\n", repeated, f"{good} trailing", f"{good},{good}", f"[{good}]", "", None]
+    bodies = [good, f" {good}\n", repeated, f"{good} trailing", f"{good},{good}", f"[{good}]", "", None,
+              f"{good}]", f"{good}] trailing", f"{good}}}", f'{good}, "y": 1']
     rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
     got = [r[0] for r in rows.orderBy("i").select(reply_content()).collect()]
-    assert got == ["xin chào"] * 3 + [None] * 5
+    assert got == ["xin chào"] * 3 + [None] * 9
 
 
 def test_reading_files_shuffles_no_content(spark):
