@@ -81,3 +81,30 @@ def test_preference_pairs(spark):
         assert [side.text[s.start:s.end] for s in side.loss_spans] == [text]
     assert got[2].prompt == "" and got[2].chosen.loss_spans == []
     assert got[3].n_shared == 1 and got[3].chosen.text == got[3].rejected.text == ""
+
+
+def test_rare_precise_terms_are_learned_and_copied_texts_are_not(spark):
+    """Made-up words: one insult in 56 texts, and one harsh text copied 300 times with a changed word."""
+    word = F.transform(F.sequence(F.lit(1), F.lit(30)), lambda i: F.concat(
+        F.lit("w"), F.translate((F.xxhash64("id", i) % 3000).cast("string"), "-0123456789", "xabcdefghij")))
+    docs = spark.range(8000).withColumn("toxic", (F.col("id") % 9 == 0).cast("int")).withColumn(
+        "text", F.concat_ws(" ", word, F.when(F.col("id") % 144 == 0, F.lit("zorbulak")).when(F.col("id") % 9 == 0, F.lit("gnarf"))))
+    copies = spark.range(300).select(F.lit(1).alias("toxic"), F.concat(
+        F.lit(" ".join(f"plain{c}word" for c in "abcdefghijklmnopqrstuvwxyz")), F.lit(" "), "id").alias("text"))
+    lexicon = toxicity.learn_lexicon(docs.select("toxic", "text").unionByName(copies))
+    assert {t.letters for t in lexicon.terms} == {"gnarf", "zorbulak"}
+    new = spark.createDataFrame([(1, "such a zorbulak"), (2, "such a zorbulk"), (3, "plainaword plainbword")],
+                                "doc_id long, text string")
+    got = {r.doc_id: r.score for r in toxicity.score_toxicity(new, lexicon, ["doc_id"]).collect()}
+    assert got[1] > 0.5 and got[2] > 0.5 and got[3] < 0.5
+
+
+def test_thousands_of_terms_match_like_each_alone():
+    numbers = [i * 7919 % 17576 for i in range(2000)]
+    words = ["".join(chr(97 + n // 26 ** k % 26) for k in range(3)) * 2 for n in numbers]
+    matcher = toxicity.Matcher([(w, False) for w in words])
+    for word in words[::250]:
+        changed = word[:2] + word[3:]
+        got = {text: matcher(text) for text in (word, changed)}
+        assert got[word] == [(2 * words.index(word), 0, 6)]
+        assert got[changed] and got[changed][0][0] % 2 == 1
