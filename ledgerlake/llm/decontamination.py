@@ -130,17 +130,20 @@ class _Shard:
     def together(self, at: np.ndarray, counts: np.ndarray, reach: int) -> np.ndarray:
         """Documents with every term inside some stretch of ``reach`` words, in any order."""
         rare = np.argsort(counts, kind="stable")
-        begins = (self.postings(at[rare[0]]).astype(np.int64)[:, None] - np.arange(reach)).ravel()
-        begins = begins[begins >= 0]
+        rarest = self.postings(at[rare[0]]).astype(np.int64)
+        rows = self.row(rarest)
+        # A stretch around the rarest term ends where its document does.
+        begins = np.maximum(rarest[:, None] - np.arange(reach), self.first[rows][:, None]).ravel()
+        rows = np.repeat(rows, reach)
+        ends = np.minimum(begins + reach, self.first[rows + 1])
         for offset in rare:
             places = self.postings(at[offset])
             near = np.searchsorted(places, begins)
-            begins = begins[(near < len(places))
-                            & (places[np.minimum(near, len(places) - 1)] < begins + reach)]
-            if not len(begins):
-                return begins
-        whole = self.row(begins) == self.row(np.minimum(begins + reach, self.first[-1]) - 1)
-        return np.unique(self.row(begins[whole]))
+            within = (near < len(places)) & (places[np.minimum(near, len(places) - 1)] < ends)
+            begins, ends, rows = begins[within], ends[within], rows[within]
+            if not len(rows):
+                break
+        return np.unique(rows)
 
 
 def search(index: DataFrame, benchmark: DataFrame, item: str = "item_id", text: str = "text",

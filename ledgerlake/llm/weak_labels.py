@@ -42,9 +42,22 @@ class Model(NamedTuple):
     bias: float
 
 
-def _shares(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Votes of the checks (a row for each text), and hashed word shapes as sparse (text,
-    feature, share of the text's words)."""
+class _Words(NamedTuple):
+    """Per word of some texts: the text it is in, and what it is made of."""
+
+    row: np.ndarray
+    per_text: np.ndarray  # words of each text, at least 1
+    upper: np.ndarray
+    lower: np.ndarray
+    digit: np.ndarray
+    symbol: np.ndarray
+    mark: np.ndarray
+    again: np.ndarray  # whether it equals the word before
+    length: np.ndarray
+    stop: np.ndarray  # whether it ends in a punctuation mark
+
+
+def _words(texts: pa.Array) -> _Words:
     data, offsets = column_bytes(texts)
     starts, ends, first = word_spans(data, offsets, BLANK_SEPARATED)
     row, counts = np.repeat(np.arange(len(texts)), np.diff(first)), np.diff(first)
@@ -54,21 +67,30 @@ def _shares(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
         return total[ends] - total[starts]
 
     upper, lower, digit, symbol, mark = map(number_of, (_UPPER, _LOWER, _DIGIT, _SYMBOL, _MARK))
-    length, stop = ends - starts, _STOP[data[ends - 1]]
     hashes = word_hashes(data, starts, ends)
     again = np.zeros(len(starts), bool)
     again[1:] = (hashes[1:] == hashes[:-1]) & (row[1:] == row[:-1])
-    per_text = np.maximum(counts, 1)
-    share = lambda flags: np.bincount(row, flags, len(texts)) / per_text
-    votes = np.column_stack([share((upper > 1) & (lower == 0)), share(symbol > 0), share(again),
-                             share(mark > 0), share(digit > 0)]) >= np.array(list(CHECKS.values()))
+    return _Words(row, np.maximum(counts, 1), upper, lower, digit, symbol, mark, again, ends - starts,
+                  _STOP[data[ends - 1]])
 
+
+def _votes(words: _Words) -> np.ndarray:
+    """Votes of the checks, a row for each text."""
+    share = lambda flags: np.bincount(words.row, flags, len(words.per_text)) / words.per_text
+    return np.column_stack([
+        share((words.upper > 1) & (words.lower == 0)), share(words.symbol > 0), share(words.again),
+        share(words.mark > 0), share(words.digit > 0)]) >= np.array(list(CHECKS.values()))
+
+
+def _shapes(words: _Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashed word shapes as sparse (text, feature, share of the text's words)."""
+    row, per_text, upper, lower, digit, symbol, mark, again, length, stop = words
     case = np.select([lower + upper == 0, lower == 0, upper == 0], [0, 1, 2], 3)
     shape = (case + 4 * (digit > 0) + 8 * np.minimum(symbol, 3) + 32 * np.minimum(mark, 3) + 128 * stop
              + 256 * again + 512 * np.minimum(length, 15)).astype(np.uint64)
     feature = (mix(shape) % np.uint64(FEATURES)).astype(np.int64)
     cells, uses = np.unique(row * FEATURES + feature, return_counts=True)
-    return votes, cells // FEATURES, cells % FEATURES, uses / per_text[cells // FEATURES]
+    return cells // FEATURES, cells % FEATURES, uses / per_text[cells // FEATURES]
 
 
 def estimate_rates(votes: np.ndarray, counts: np.ndarray, max_false_alarms: float = 0.002,
@@ -106,36 +128,57 @@ def _fit(row: np.ndarray, feature: np.ndarray, value: np.ndarray, target: np.nda
     return weights, bias
 
 
+def vote_patterns(docs: DataFrame, text: str = "text") -> dict[int, int]:
+    """How many different texts of ``docs`` get each pattern of votes, a bit for each check."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high in chunks(batch.column(0)):
+                places, texts = (batch.column(i).slice(low, high - low) for i in (1, 0))
+                pattern = _votes(_words(texts)) @ (1 << np.arange(len(CHECKS)))
+                yield pa.RecordBatch.from_arrays([places, pa.array(pattern.astype(np.int32))], ["place", "pattern"])
+
+    rows = docs.select(F.col(text).cast("string").alias("text")).where("text IS NOT NULL").withColumn(
+        "place", F.xxhash64("text"))
+    return dict(rows.mapInArrow(run, "place long, pattern int").distinct().groupBy("pattern").count().collect())
+
+
 def learn_quality(docs: DataFrame, text: str = "text", max_texts: int = 20_000) -> Model:
-    """Fit checks and scorer on at most ``max_texts`` texts, those with the smallest hashes, copies
-    counted once. Without texts the model keeps everything.
+    """Estimate the checks' rates from all texts, and fit the scorer on at most ``max_texts``.
+
+    Those are the texts with the smallest hashes. Copies count once in both. Without texts the
+    model keeps everything.
     """
     def shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high in chunks(batch.column(0)):
-                votes, row, feature, value = _shares(batch.column(0).slice(low, high - low))
+                words = _words(batch.column(0).slice(low, high - low))
+                row, feature, value = _shapes(words)
+                pattern = _votes(words) @ (1 << np.arange(len(CHECKS)))
                 ends = np.searchsorted(row, np.arange(high - low + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(votes.tolist(), pa.list_(pa.bool_())),
+                    [pa.array(pattern.astype(np.int32)),
                      pa.ListArray.from_arrays(ends, pa.array(feature.astype(np.int32))),
-                     pa.ListArray.from_arrays(ends, pa.array(value))], ["votes", "features", "shares"])
+                     pa.ListArray.from_arrays(ends, pa.array(value))], ["pattern", "features", "shares"])
+
+    counted = vote_patterns(docs, text)
+    if not counted:
+        return Model({}, np.zeros(FEATURES), -1.0)
+    patterns = np.array(sorted(counted))
+    votes = (patterns[:, None] >> np.arange(len(CHECKS))) & 1 == 1
+    junk, rates = estimate_rates(votes, np.array([counted[p] for p in patterns.tolist()]))
 
     sample = docs.select(F.col(text).cast("string").alias("text")).where("text IS NOT NULL").withColumn(
         "place", F.xxhash64("text"))
     # A cut-off by hash keeps the texts themselves out of any sort. Copies share a hash, so they count once.
-    likely = 4 * max_texts / max(1, sample.agg(F.approx_count_distinct("place")).first()[0])
+    likely = 4 * max_texts / sum(counted.values())
     chosen = sample.where(F.col("place") / 2.0 ** 64 + 0.5 <= likely).select("place").distinct().orderBy(
         "place").limit(max_texts).agg(F.max("place")).first()[0]
-    if chosen is None:
-        return Model({}, np.zeros(FEATURES), -1.0)
     rows = sample.where(F.col("place") <= chosen).dropDuplicates(["place"]).select("text").mapInArrow(
-        shapes, "votes array<boolean>, features array<int>, shares array<double>").toArrow()
-    votes = np.array(rows["votes"].to_pylist(), bool)
-    patterns, at, counts = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
-    junk, rates = estimate_rates(patterns, counts)
+        shapes, "pattern int, features array<int>, shares array<double>").toArrow()
     features_of, shares_of = (rows[c].combine_chunks() for c in ("features", "shares"))
-    owner = np.repeat(np.arange(len(votes)), features_of.value_lengths().to_numpy())
-    weights, bias = _fit(owner, features_of.flatten().to_numpy(), shares_of.flatten().to_numpy(), junk[at.ravel()])
+    owner = np.repeat(np.arange(rows.num_rows), features_of.value_lengths().to_numpy())
+    target = junk[np.searchsorted(patterns, rows["pattern"].to_numpy())]
+    weights, bias = _fit(owner, features_of.flatten().to_numpy(), shares_of.flatten().to_numpy(), target)
     return Model({name: (float(on_junk), float(on_clean)) for name, on_clean, on_junk in zip(CHECKS, *rates, strict=True)},
                  weights, bias)
 
@@ -149,7 +192,7 @@ def score_quality(docs: DataFrame, model: Model, text: str = "text", score: str
         for batch in batches:
             scores = []
             for low, high in chunks(batch.column(0)):
-                _, row, feature, value = _shares(batch.column(0).slice(low, high - low))
+                row, feature, value = _shapes(_words(batch.column(0).slice(low, high - low)))
                 odds = np.bincount(row, value * model.weights[feature], high - low) + model.bias
                 scores.append(1 / (1 + np.exp(np.clip(odds, -500, 500))))
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(np.concatenate(scores or [[]]))],

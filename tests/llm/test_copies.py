@@ -20,6 +20,18 @@ def test_a_million_copies_of_three_texts_teach_something(spark, seed):
     assert weak_labels.learn_quality(docs).weights.any()
 
 
+def test_rare_checks_are_judged_by_all_texts(spark):
+    """Made-up texts: three that shout among 60,000 plain ones, one of them copied."""
+    plain = spark.range(60_000).select(F.concat(F.lit("a plain text of number "), "id").alias("text"))
+    loud = spark.createDataFrame([("BUY THIS NOW",), ("BUY THAT NOW",), ("BUY ALL NOW",), ("BUY ALL NOW",), (None,), ("",)],
+                                 "text string")
+    docs = plain.unionByName(loud)
+    shouting = 1 << list(weak_labels.CHECKS).index("shouting")
+    assert weak_labels.vote_patterns(docs) == {0: 60_001, shouting: 3}
+    on_junk, on_clean = weak_labels.learn_quality(docs, max_texts=500).rates["shouting"]
+    assert on_junk > 10 * on_clean
+
+
 def test_rules_are_learned_beside_equal_rows(spark):
     names = list(quality_rules.RATIOS)
     varied = spark.range(6000).select(*(((F.xxhash64("id", F.lit(i)) % 1000) / 1000.0).alias(n) for i, n in enumerate(names)))

@@ -68,7 +68,10 @@ def test_words_near_each_other_are_found(spark):
     docs = spark.createDataFrame([(1, "aa bb xx cc dd"), (2, "dd cc bb aa"), (3, "aa bb xx yy zz cc dd")],
                                  "doc_id long, text string")
     items = spark.createDataFrame([(1, "aa bb cc dd")], "item_id long, text string")
-    found = decontamination.search(decontamination.indexed(docs), items, slack=1)
+    for rows in (docs, docs.coalesce(1)):  # apart, and side by side in one shard
+        found = decontamination.search(decontamination.indexed(rows), items, slack=3)
+        assert {r.key: (len(r.spans), r.n_near) for r in found.collect()} == {1: (0, 1), 2: (0, 1), 3: (0, 1)}
+    found = decontamination.search(decontamination.indexed(docs.coalesce(1)), items, slack=1)
     assert {r.key: (len(r.spans), r.n_near) for r in found.collect()} == {1: (0, 1), 2: (0, 1), 3: (0, 0)}
 
 
