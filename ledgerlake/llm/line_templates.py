@@ -5,6 +5,10 @@ At a leaf, a place where most lines have the same word is fixed and any other pl
 variable field; words with digits count as variable throughout. A line that recurs word for
 word is a template without fields. Lines of templates that recur across documents go.
 
+Several templates, or a template and ordinary prose, may meet at a leaf. So a leaf has branches,
+one for every word that recurs at a place there, and a line also hangs on the branches of its
+rarest such words, where it is mostly among lines of its own template.
+
 A recurring line must stand on different pages. A page is told by the lines that only it
 has. Copies and near copies have hardly any such lines; each group of them is one page.
 """
@@ -27,6 +31,7 @@ from ledgerlake.sinks import write_table
 from ledgerlake.tables import read_table
 
 LEADING_WORDS = 3
+BRANCHES = 3  # that a line hangs on beside its leaf
 OWN_SHARE = 0.1  # of its words that a page must have in lines of its own, or it counts as a copy
 MARK_WORDS = 5
 _MARKS = [np.uint64(0x9E3779B97F4A7C15 * i % 2**64) for i in range(1, 5)]
@@ -106,10 +111,46 @@ def _recurring(lines: DataFrame, by: str, min_documents: int) -> DataFrame:
         F.col("count") >= min_documents).select(by)
 
 
+def _general(lines: DataFrame, min_documents: int, enough: str, name: str) -> DataFrame:
+    """``row_key`` and ``line`` of the lines that fit a recurring template of their ``leaf``.
+
+    ``enough`` is the SQL condition on the number ``n_fixed`` of fixed places and the ``width`` of
+    the lines that a template must meet to mean anything.
+    """
+    sizes = lines.groupBy("leaf").agg(F.count("*").alias("lines"), F.first(F.size("words")).alias("width")).where(
+        F.col("lines") >= min_documents)
+    # All documents of a template have its fixed words, so rarer words need not travel to their leaf.
+    fixed = lines.select("leaf", F.posexplode("words").alias("place", "word")).groupBy(
+        "leaf", "place", "word").count().where(F.col("count") >= min_documents)
+    templates = _stored(
+        fixed.join(sizes, "leaf").where("2 * count > lines").groupBy("leaf").agg(
+            F.collect_list(F.struct("place", "word")).alias("fixed"), F.count("*").alias("n_fixed"),
+            F.first("width").alias("width")).where(enough).select("leaf", "fixed"), f"{name}-templates")
+    fitting = lines.join(templates, "leaf").where("forall(fixed, f -> words[f.place] = f.word)")
+    general = _stored(_recurring(fitting, "leaf", min_documents), f"general-{name}-templates")
+    return fitting.join(general, "leaf").select("row_key", "line")
+
+
+def _on_branches(lines: DataFrame, min_documents: int) -> DataFrame:
+    """``lines`` once for each branch they hang on, which takes the place of ``leaf``."""
+    words = lines.select("row_key", "line", "leaf", F.size("words").alias("width"),
+                         F.posexplode("words").alias("place", "word")).where(F.col("place") >= LEADING_WORDS)
+    usual = _stored(words.groupBy("leaf", "place", "word").count().where(F.col("count") >= min_documents),
+                    "usual-words")
+    # Lines with too few recurring words fit no template that would be accepted.
+    branches = words.join(usual, ["leaf", "place", "word"]).groupBy("row_key", "line").agg(
+        F.array_sort(F.collect_list(F.struct("count", "place", "word"))).alias("usual"),
+        F.first("width").alias("width")).where(f"2 * (size(usual) - 1) > width - {LEADING_WORDS + 1}").select(
+            "row_key", "line", F.explode(F.slice("usual", 1, BRANCHES)).alias("branch"))
+    return lines.join(branches, ["row_key", "line"]).withColumn(
+        "leaf", F.xxhash64("leaf", "branch.place", "branch.word")).drop("branch")
+
+
 def template_lines(lines: DataFrame, texts: DataFrame, min_documents: int = 10) -> DataFrame:
     """``row_key`` and ``line`` of all lines whose template recurs on ``min_documents`` pages.
 
-    ``texts`` has the ``row_key`` and ``text`` that the lines are from.
+    ``texts`` has the ``row_key`` and ``text`` that the lines are from. A line that fits several
+    templates comes once for each.
     """
     leaves = _stored(lines.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf"),
                      "line-leaves")
@@ -118,18 +159,13 @@ def template_lines(lines: DataFrame, texts: DataFrame, min_documents: int = 10)
     repeated = _stored(_recurring(candidates, "whole", min_documents), "repeated-lines")
     exact = candidates.join(repeated, "whole").select("row_key", "line")
 
-    inside = candidates.join(repeated, "whole", "left_anti")
-    sizes = inside.groupBy("leaf").agg(F.count("*").alias("lines"), F.first(F.size("words")).alias("width"))
-    fixed = inside.select("leaf", F.posexplode("words").alias("place", "word")).groupBy(
-        "leaf", "place", "word").count()
-    # Enough fixed places must be left for the template to mean anything.
-    templates = _stored(
-        fixed.join(sizes, "leaf").where("2 * count > lines").groupBy("leaf").agg(
-            F.collect_list(F.struct("place", "word")).alias("fixed"), F.first("width").alias("width"))
-        .where(f"size(fixed) > {LEADING_WORDS} AND 2 * size(fixed) > width").drop("width"), "line-templates")
-    fitting = inside.join(templates, "leaf").where("forall(fixed, f -> words[f.place] = f.word)")
-    general = _stored(_recurring(fitting, "leaf", min_documents), "general-templates")
-    return exact.unionByName(fitting.join(general, "leaf").select("row_key", "line"))
+    inside = candidates.join(repeated, "whole", "left_anti").select("row_key", "line", "leaf", "words", "page")
+    whole_leaf = _general(inside, min_documents, f"n_fixed > {LEADING_WORDS} AND 2 * n_fixed > width", "leaf")
+    # Words that put a line on its branch are alike there by choice, so most of the others must be too.
+    given = LEADING_WORDS + 1
+    on_branches = _stored(_on_branches(inside, min_documents), "branch-lines")
+    return exact.unionByName(whole_leaf).unionByName(
+        _general(on_branches, min_documents, f"2 * (n_fixed - {given}) > width - {given}", "branch"))
 
 
 def without_template_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",

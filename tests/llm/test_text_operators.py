@@ -152,6 +152,20 @@ def test_lines_recurring_across_documents_go(spark):
     assert line_templates.without_template_lines(empty(spark)).count() == 0
 
 
+def test_templates_with_the_same_opening_go(spark):
+    """Made-up pages: two templates and ordinary lines that share length and opening."""
+    def word(*of):
+        return F.translate((F.xxhash64("id", *map(F.lit, of)) % 100_000).cast("string"), "-0123456789", "xabcdefghij")
+
+    own = F.concat_ws(" ", *(word("own", i) for i in range(12)))
+    prose = F.concat_ws(" ", F.lit("Click here to"), *(word("prose", i) for i in range(5)))
+    docs = spark.range(1500).select(F.col("id").alias("doc_id"), F.concat_ws(
+        "\n", own, F.when(F.col("id") % 3 == 0, F.concat_ws(" ", F.lit("Click here to read more about"), word("a"), F.lit("today")))
+        .when(F.col("id") % 3 == 1, F.concat_ws(" ", F.lit("Click here to buy a ticket for"), word("b"))).otherwise(prose)).alias("text"))
+    got = line_templates.without_template_lines(docs).groupBy(F.col("doc_id") % 3, "n_lines_dropped").count().collect()
+    assert sorted(map(tuple, got)) == [(0, 1, 500), (1, 1, 500), (2, 0, 500)]
+
+
 def test_blocks_of_boilerplate_go_and_copied_pages_stay(spark):
     rng = random.Random(3)
 
