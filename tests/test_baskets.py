@@ -26,6 +26,22 @@ def test_one_wide_order_gives_no_pair_for_every_two_products(spark):
     assert rows_of(baskets.bought_together(lines, 0)) == []
 
 
+def test_more_pairs_are_counted_in_more_tasks(spark):
+    lines = spark.range(1500 * 50).selectExpr("id % 1500 AS OrderID", "id DIV 1500 AS ProductID")
+    names = "spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled"
+    before = [spark.conf.get(n) for n in names]
+    try:
+        for name, value in zip(names, ("1", "false")):
+            spark.conf.set(name, value)
+        found = baskets.bought_together(lines)
+        assert spark.conf.get(names[0]) == "1"
+    finally:
+        for name, value in zip(names, before):
+            spark.conf.set(name, value)
+    assert len(found.inputFiles()) > 1
+    assert found.where("orders = 1500 AND share = 1").count() == 150
+
+
 def test_product_sales_report_matches_sql(spark, odd):
     report = rows_of(jobs.product_sales_report(spark, odd))
     assert_close_rows(report, duck_rows(duck(odd), products.PRODUCT_SALES_REPORT_SQL))
