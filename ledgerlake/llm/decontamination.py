@@ -258,10 +258,12 @@ def without_benchmark_texts(docs: DataFrame, benchmark: DataFrame, text: str = "
     """The rows of ``docs`` that hold no benchmark phrase, unchanged.
 
     The verdict depends on the text alone, so rows are matched by a 128-bit text digest and
-    null or repeated keys do no harm.
+    null or repeated keys do no harm. The digests found are stored first: while they are few,
+    Spark then sends them to the texts instead of shuffling all texts.
     """
     docs, restore = set_aside(docs, text)
-    digest = F.md5(F.col(text).cast("string"))
+    digest = F.unhex(F.md5(F.col(text).cast("string")))
     hits = search(indexed(docs.select(digest.alias("digest"), text), "digest", text), benchmark, slack=0)
-    found = hits.where(F.size("spans") > 0).select(F.col("key").alias("_digest")).distinct()
+    found = write_table(hits.where(F.size("spans") > 0).select(F.col("key").alias("_digest")).distinct(),
+                        work_folder(docs.sparkSession, "benchmark-texts"))
     return restore(docs.join(found, digest == F.col("_digest"), "left_anti"))

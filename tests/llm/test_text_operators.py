@@ -251,3 +251,12 @@ def test_extra_columns_keep_their_names_and_values(spark):
         assert len({c.lower() for c in result.columns}) == len(result.columns)
         assert all(r[n] == f"{n} {r.doc_id}" for r in found for n in names)
     assert {r.target for r in mixing.mix(replaced, schedule).select("target").collect()} != {"old"}
+
+
+def test_texts_stay_in_place_while_few_hold_benchmark_phrases(spark, capsys):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "concat('some words of text ', id) AS text")
+    items = spark.createDataFrame([(1, "text 77")], "item_id long, text string")
+    kept = decontamination.without_benchmark_texts(docs, items)
+    assert kept.count() == 19_999
+    kept.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
