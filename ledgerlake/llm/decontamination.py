@@ -24,7 +24,7 @@ from ledgerlake.llm.columns import set_aside
 from ledgerlake.llm.words import (LETTERS_AND_DIGITS, ascii_lower, chunks, column_bytes,
                                   word_hashes, word_spans)
 from ledgerlake.session import work_folder
-from ledgerlake.sinks import write_table
+from ledgerlake.sinks import temporary_table, write_table
 from ledgerlake.tables import read_table
 
 # Benchmark words sent to the executors at a time (8 bytes each).
@@ -259,11 +259,13 @@ def without_benchmark_texts(docs: DataFrame, benchmark: DataFrame, text: str = "
 
     The verdict depends on the text alone, so rows are matched by a 128-bit text digest and
     null or repeated keys do no harm. The digests found are stored first: while they are few,
-    Spark then sends them to the texts instead of shuffling all texts.
+    Spark then sends them to the texts instead of shuffling all texts. The index, about as large as
+    the texts, is removed once they are stored.
     """
     docs, restore = set_aside(docs, text)
     digest = F.unhex(F.md5(F.col(text).cast("string")))
-    hits = search(indexed(docs.select(digest.alias("digest"), text), "digest", text), benchmark, slack=0)
-    found = write_table(hits.where(F.size("spans") > 0).select(F.col("key").alias("_digest")).distinct(),
-                        work_folder(docs.sparkSession, "benchmark-texts"))
+    with temporary_table(build_index(docs.select(digest.alias("digest"), text), "digest", text), "phrase-index") as index:
+        hits = search(index, benchmark, slack=0)
+        found = write_table(hits.where(F.size("spans") > 0).select(F.col("key").alias("_digest")).distinct(),
+                            work_folder(docs.sparkSession, "benchmark-texts"))
     return restore(docs.join(found, digest == F.col("_digest"), "left_anti"))

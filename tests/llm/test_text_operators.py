@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm import (decontamination, line_templates, mixing, quality_rules, simhash, substrings,
                             weak_labels)
+from ledgerlake.session import checkpoint_root
+from ledgerlake.sinks import list_children
 
 DOCS = "doc_id long, text string, source string, items string, shard string"
 
@@ -260,3 +262,15 @@ def test_texts_stay_in_place_while_few_hold_benchmark_phrases(spark, capsys):
     assert kept.count() == 19_999
     kept.explain()
     assert "SortMergeJoin" not in capsys.readouterr().out
+
+
+def test_benchmark_search_leaves_no_index_behind(spark):
+    def indexes():
+        return {name for name in list_children(spark, checkpoint_root(spark)) if name.startswith("phrase-index")}
+
+    docs = spark.createDataFrame([(1, "some text 77 here"), (2, "other words")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "text 77")], "item_id long, text string")
+    before = indexes()
+    kept = decontamination.without_benchmark_texts(docs, items)
+    assert indexes() == before
+    assert [r.doc_id for r in kept.collect()] == [2]
